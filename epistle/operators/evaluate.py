@@ -63,12 +63,15 @@ def classification_report(predictions: DataFrame) -> DataFrame:
         (F.sum(F.col("recall") * F.col("support")) / F.sum("support")).alias("wr"),
         (F.sum(F.col("f1") * F.col("support")) / F.sum("support")).alias("wf"),
     )
+    def row(label, p, r, f):
+        return F.struct(F.lit(label).alias("label"), p.cast("double").alias("precision"),
+                        r.cast("double").alias("recall"), f.cast("double").alias("f1"),
+                        F.col("n").cast("bigint").alias("support"))
+
     summary = totals.select(F.explode(F.array(
-        F.struct(F.lit("accuracy").alias("label"), F.lit(None).cast("double").alias("precision"),
-                 F.lit(None).cast("double").alias("recall"), (F.col("correct") / F.col("n")).alias("f1"),
-                 F.col("n").cast("bigint").alias("support")),
-        F.struct(F.lit("macro avg"), F.col("mp"), F.col("mr"), F.col("mf"), F.col("n").cast("bigint")),
-        F.struct(F.lit("weighted avg"), F.col("wp"), F.col("wr"), F.col("wf"), F.col("n").cast("bigint")),
+        row("accuracy", F.lit(None), F.lit(None), F.col("correct") / F.col("n")),
+        row("macro avg", F.col("mp"), F.col("mr"), F.col("mf")),
+        row("weighted avg", F.col("wp"), F.col("wr"), F.col("wf")),
     )).alias("r")).select("r.*")
     return rows.select("label", "precision", "recall", "f1", "support").unionByName(summary)
 
