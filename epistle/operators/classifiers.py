@@ -95,7 +95,7 @@ def rbf_gamma(train_features: DataFrame, size: int) -> float:
     return 1.0 / (size * var) if var > 0 else 1.0
 
 
-def random_fourier_features(df: DataFrame, size: int, gamma: float, dims: int = 512, seed: int = 7) -> DataFrame:
+def random_fourier_features(df: DataFrame, size: int, gamma: float, dims: int = 256, seed: int = 7) -> DataFrame:
     """Map sparse ``features`` to ``dims`` random Fourier features of the RBF kernel.
 
     z(x) = sqrt(2/D) cos(W x + b) with W ~ N(0, 2 gamma), b ~ U(0, 2 pi)
@@ -125,19 +125,21 @@ def random_fourier_features(df: DataFrame, size: int, gamma: float, dims: int =
 
 
 def one_vs_one_svm(train: DataFrame, test: DataFrame, classes: list[str], reg: float = 1.0,
-                   parallelism: int = 4) -> DataFrame:
+                   parallelism: int = 8) -> DataFrame:
     """Linear SVMs for every class pair; each test letter takes the class with most votes.
 
     Ties go to the class earlier in sorted order.  Pair fits run concurrently.
     """
     labelled = with_labels(train, classes).persist()
+    n = labelled.count()
     pairs = list(combinations(range(len(classes)), 2))
 
     def fit_pair(pair):
         a, b = pair
         sub = labelled.where(F.col("label").isin(float(a), float(b))).withColumn(
             "y", (F.col("label") == float(b)).cast("double"))
-        model = LinearSVC(regParam=reg / max(sub.count(), 1), labelCol="y", maxIter=100).fit(sub)
+        # C = 1 on the hinge-loss sum is regParam = 1 / (C n) on MLlib's mean loss.
+        model = LinearSVC(regParam=1.0 / (reg * max(n, 1)), labelCol="y", maxIter=50, tol=1e-4).fit(sub)
         return a, b, model
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:

@@ -113,7 +113,7 @@ def svm_classifier(spark: SparkSession, tables_dir: str, feature_set: str = "tfi
     model, _ = job.vectorizer(feature_set)
     data = letter_vectors(job, feature_set)
     gamma = clf.rbf_gamma(job.train(data), model.vocab_size)
-    mapped = clf.random_fourier_features(data, model.vocab_size, gamma, seed=SEED).persist()
+    mapped = job.store.write_table(clf.random_fourier_features(data, model.vocab_size, gamma, seed=SEED), "svm_features")
     return clf.one_vs_one_svm(job.train(mapped), job.test(mapped), job.classes)
 
 
@@ -312,9 +312,13 @@ def stacking_ensemble(spark: SparkSession, tables_dir: str, folds: int = 2) -> D
 
 
 def project_2d(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two principal components of each letter's word TF-IDF vector, with its class."""
+    """Two principal components of each letter's topic mixture, with its class.
+
+    The mixtures are 20-dimensional, so the covariance MLlib's PCA gathers is
+    20 x 20 however large the vocabulary grows.
+    """
     job = LetterJob(spark, tables_dir)
-    data = letter_vectors(job, "tfidf")
+    data = _topics(job).select("pk_id", "split", "category", array_to_vector("topics").alias("features"))
     model = PCA(k=2, inputCol="features", outputCol="xy").fit(data)
     xy = vector_to_array("xy")
     return model.transform(data).select("pk_id", "split", "category", xy[0].alias("x"), xy[1].alias("y"))
