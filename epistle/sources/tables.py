@@ -82,9 +82,11 @@ def scan_manifest_csv(spark: SparkSession, path: str, split: str) -> DataFrame:
 def scan_text_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per file under ``root`` (recursively), holding the whole file.
 
-    Uses the binary-file source so that empty files still give a row; the
-    ``path`` column is relative to ``root`` (``train_set/123.txt``) and the text
-    is decoded as UTF-8 (malformed bytes become U+FFFD).
+    The binary-file source reads every non-empty file whole; Spark's file
+    scans skip zero-length files, so those are taken from a metadata listing of
+    the file system and added with empty text.  The ``path`` column is relative
+    to ``root`` (``train_set/123.txt``) and the text is decoded as UTF-8
+    (malformed bytes become U+FFFD).
     """
     base = root.rstrip("/")
     raw = (
@@ -96,6 +98,26 @@ def scan_text_files(spark: SparkSession, root: str) -> DataFrame:
             F.decode(F.col("content"), "UTF-8").alias("text"),
         )
     )
+    empty = spark.createDataFrame(_empty_files(spark, base), "full_path string, modified timestamp")
+    raw = raw.unionByName(empty.select(
+        "full_path", "modified", F.lit(0).cast("bigint").alias("length"), F.lit("").alias("text")))
     # Keep the last two path segments: the folder and the file name.
     rel = F.regexp_extract(F.col("full_path"), r"([^/]*/[^/]*)$", 1)
     return raw.select(rel.alias("path"), "modified", "length", "text")
+
+
+def _empty_files(spark: SparkSession, root: str) -> list:
+    """``(path, modified)`` of every zero-length file under ``root`` (metadata only)."""
+    import datetime as dt
+
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    it = fs.listFiles(path, True)
+    while it.hasNext():
+        status = it.next()
+        if status.getLen() == 0:
+            stamp = dt.datetime.fromtimestamp(status.getModificationTime() / 1000.0, tz=dt.timezone.utc)
+            found.append((status.getPath().toString(), stamp))
+    return found
