@@ -139,10 +139,9 @@ class LetterJob:
         from epistle.operators import terms
 
         words = terms.extreme_terms(self.word_freq, 10, "word")
-        bigrams = terms.extreme_terms(
-            self.bigram_freq.where(F.col("scope") == "*").select(F.concat_ws(" ", "w1", "w2").alias("term"), "n"),
-            20, "bigram",
-        )
+        # Only the all-letters counts matter here, so no per-class rows are built.
+        overall = terms.bigram_frequencies(self.lower_tokens, by=None)
+        bigrams = terms.extreme_terms(overall.select(F.concat_ws(" ", "w1", "w2").alias("term"), "n"), 20, "bigram")
         return words.unionByName(bigrams).persist()
 
     @cached_property
