@@ -121,9 +121,9 @@ def feature_density(df: DataFrame, feature: str = "letter_length", points: int =
 
     Bandwidth ``h = s * n^(-1/5)`` with the sample deviation ``s``; the grid
     runs from ``min - 3h`` to ``max + 3h`` in ``points`` steps.  The sum over
-    letters is a partial aggregate per (scope, point): each letter row meets
-    the ``points`` grid positions of its own scope, generated from the scope's
-    statistics, so work is letters x points with no pairing of letters.
+    letters is a partial aggregate per (scope, point) over the distinct values
+    of each scope, each meeting the ``points`` grid positions of its scope, so
+    work is (distinct values) x points with no pairing of letters.
     """
     x = F.col(feature).cast("double")
     scopes = df.select(F.lit("*").alias("scope"), x.alias("x"))
@@ -140,10 +140,13 @@ def feature_density(df: DataFrame, feature: str = "letter_length", points: int =
         F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"),
         F.col("lo"), step.alias("step"),
     ).select("scope", "n", "h", "point", (F.col("lo") - 3 * F.col("h") + (F.col("point") - 1) * F.col("step")).alias("gx"))
-    kernel = F.exp(-F.pow(F.col("gx") - F.col("x"), 2) / (2 * F.pow(F.col("h"), 2)))
-    # The grid has (classes + 1) x points rows, so it is broadcast and the
-    # all-letters scope never gathers in one shuffle partition.
-    summed = scopes.join(F.broadcast(grid), "scope", "inner").groupBy("scope", "point", "gx", "n", "h").agg(F.sum(kernel).alias("k"))
+    kernel = F.col("w") * F.exp(-F.pow(F.col("gx") - F.col("x"), 2) / (2 * F.pow(F.col("h"), 2)))
+    # Letters of equal value share one kernel term, so the curve is summed over
+    # distinct (scope, value) pairs weighted by their counts.  The grid has
+    # (classes + 1) x points rows, so it is broadcast and the all-letters scope
+    # never gathers in one shuffle partition.
+    values = scopes.groupBy("scope", "x").agg(F.count("*").cast("double").alias("w"))
+    summed = values.join(F.broadcast(grid), "scope", "inner").groupBy("scope", "point", "gx", "n", "h").agg(F.sum(kernel).alias("k"))
     return summed.select(
         "scope", F.col("point").cast("int").alias("point"), F.col("gx").alias("x"),
         (F.col("k") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"),
