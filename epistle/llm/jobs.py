@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epistle.llm import packing, private_data, quality, token_files, tokens
+from epistle.llm import exact_dedup, language, packing, private_data, quality, token_files, tokens
 from epistle.llm.shared import read_table, stored
 
 
@@ -40,3 +40,16 @@ def length_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training batches of similar length over all documents."""
     docs = read_table(spark, tables_dir, "documents")
     return packing.pack(packing.count_tokens(docs, tokens.tokenizer_path()))
+
+
+def equal_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents with the same text; the one with the largest id stays."""
+    return exact_dedup.group_equal_texts(read_table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from the labelled ones outside the held-out third."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = language.held_out(F.col("doc_id"))
+    model = language.train(docs.where(~held_out))
+    return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
