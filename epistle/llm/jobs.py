@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epistle.llm import exact_dedup, language, packing, private_data, quality, token_files, tokens
+from epistle.llm import exact_dedup, language, mixing, packing, private_data, quality, token_files, tokens
 from epistle.llm.shared import read_table, stored
 
 
@@ -53,3 +53,18 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = language.held_out(F.col("doc_id"))
     model = language.train(docs.where(~held_out))
     return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+# Shares of the training text by domain, as labelled for quality and toxicity.
+DOMAIN_TARGETS = {"good": 0.98, "poor": 0.01, "toxic": 0.01}
+
+
+def labelled_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The label table as one domain per document."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "good")
+    return read_table(spark, tables_dir, "labels").select("doc_id", domain.alias("domain"))
+
+
+def mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each document is used so that the domains reach their target shares."""
+    return mixing.mix(read_table(spark, tables_dir, "documents"), labelled_domains(spark, tables_dir), DOMAIN_TARGETS)
