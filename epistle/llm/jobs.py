@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epistle.llm import exact_dedup, language, mixing, packing, private_data, quality, token_files, tokens
+from epistle.llm import exact_dedup, language, mixing, packing, private_data, quality, similar_texts, token_files, tokens
 from epistle.llm.shared import read_table, stored
 
 
@@ -68,3 +68,8 @@ def labelled_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each document is used so that the domains reach their target shares."""
     return mixing.mix(read_table(spark, tables_dir, "documents"), labelled_domains(spark, tables_dir), DOMAIN_TARGETS)
+
+
+def similar_texts_by_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Components of documents that share nine tenths of their three-word shingles."""
+    return similar_texts.group_similar_texts(read_table(spark, tables_dir, "documents"), words=3, percent=90)
