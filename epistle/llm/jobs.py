@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epistle.llm import exact_dedup, language, mixing, packing, private_data, quality, similar_texts, token_files, tokens
+from epistle.llm import exact_dedup, language, mixing, packing, private_data, quality, repeated_passages, similar_texts, token_files, tokens
 from epistle.llm.shared import read_table, stored
 
 
@@ -73,3 +73,8 @@ def mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_texts_by_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of documents that share nine tenths of their three-word shingles."""
     return similar_texts.group_similar_texts(read_table(spark, tables_dir, "documents"), words=3, percent=90)
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the passages that occur more than once in the corpus."""
+    return repeated_passages.remove_repeated_passages(read_table(spark, tables_dir, "documents")).drop("kept_text")
