@@ -60,7 +60,10 @@ def cut_segments(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray,
     # An anchor stands where a hash is the smallest of some passage around it.
     wide = np.concatenate([np.zeros(length - GRAM, np.uint64), least, np.zeros(length - GRAM, np.uint64)])
     stands = np.flatnonzero(hashes == ~_smallest(~wide, length - GRAM + 1))
-    places = np.searchsorted(stands, ends - GRAM, "right") - np.searchsorted(stands, first)
+    low, high = np.searchsorted(stands, first), np.searchsorted(stands, ends - GRAM, "right")
+    before = np.cumsum(high - low) - (high - low)
+    inside = np.arange((high - low).sum()) + np.repeat(low - before, high - low)
+    places = np.add.reduceat((hashes[stands[inside]] == np.repeat(anchor, high - low)).astype(np.int32), before)
     return first, ends, anchor.view(np.int64), places
 
 
