@@ -31,7 +31,7 @@ from epistle.llm.tokens import chunks
 
 COUNTERS = 1 << 20  # counters of shingle frequency, shared by hash
 COUNTER_BLOCK = 1 << 16
-HUB_ROUNDS = 2
+HUB_ROUNDS = 4
 RANGES = 64  # ranges of hash values in which two sets are first compared
 
 _COUNTS = "block int, counts binary"
@@ -149,9 +149,19 @@ def _merge(lists: DataFrame, links: DataFrame) -> DataFrame:
     """``lists`` with the components that new links between components give."""
     moved = connected(links).select(F.col("node").alias("component"), F.col("component").alias("to"))
     out = lists.join(moved, "component", "left").withColumn("component", F.coalesce("to", "component")).drop("to")
-    # Lists whose members are all in one component have nothing left to find.
-    ends = out.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return stored(out.join(ends.where("low < high").select("list"), "list", "left_semi").select(*lists.columns), "lists")
+    return stored(_open_lists(out.select(*lists.columns)), "lists")
+
+
+def _open_lists(lists: DataFrame) -> DataFrame:
+    """The lists that can still give a link, and of those with the same members only one.
+
+    A list whose members are all in one component has nothing left to find.
+    """
+    of_list = lists.groupBy("list").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("members"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("again"))
+    chosen = of_list.where("low < high").groupBy("n", "members", "again").agg(F.min("list").alias("list"))
+    return lists.join(chosen.select("list"), "list", "left_semi")
 
 
 def group_similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -174,17 +184,19 @@ def group_similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> D
     alone = classes.groupBy("group_key").agg(F.count("*").alias("n")).where("n > 1")
     met = postings.join(shared, "list").unionByName(alone.select("group_key", F.col("group_key").alias("list")))
     lists = stored(met.join(classes, "group_key").select("list", "doc_id", "size", F.col("doc_id").alias("component")), "lists")
+    lists = stored(_open_lists(lists), "lists")
 
     sets = stored(_shingle_table(docs.join(lists.select("doc_id").distinct(), "doc_id", "left_semi")
                                  .dropDuplicates(["doc_id"]), words), "shingle-sets")
     found = []
     for turn in range(HUB_ROUNDS + 1):
         if turn < HUB_ROUNDS:
-            # Each document meets the smallest hub of its lists that is in another component.
-            hubs = lists.groupBy("list").agg(F.min(F.struct("component", "doc_id", "size")).alias("hub"))
+            # Each document meets one hub of its lists that is in another component; every round has other hubs.
+            mix = F.xxhash64("doc_id", F.lit(turn)).alias("mix")
+            hubs = lists.groupBy("list").agg(F.min(F.struct(mix, "component", "doc_id", "size")).alias("hub"))
             pairs = (lists.join(hubs, "list").where((F.col("component") != F.col("hub.component"))
                                                     & _fits("size", "hub.size", percent))
-                     .groupBy(F.col("doc_id").alias("a")).agg(F.min("hub.doc_id").alias("b")))
+                     .groupBy(F.col("doc_id").alias("a")).agg(F.min("hub").alias("hub")).select("a", F.col("hub.doc_id").alias("b")))
         else:
             other = lists.select("list", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "size", "component")])
             pairs = (lists.join(other, "list").where((F.col("component") < F.col("other_component"))
