@@ -31,7 +31,7 @@ from epistle.llm.tokens import chunks
 
 COUNTERS = 1 << 20  # counters of shingle frequency, shared by hash
 COUNTER_BLOCK = 1 << 16
-HUB_ROUNDS = 4
+HUB_ROUNDS = 2
 RANGES = 64  # ranges of hash values in which two sets are first compared
 
 _COUNTS = "block int, counts binary"
