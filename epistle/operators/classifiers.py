@@ -55,7 +55,9 @@ def assemble_sparse(long_df: DataFrame, index: DataFrame, size: int, letters: Da
 
 
 def with_labels(df: DataFrame, classes: list[str]) -> DataFrame:
-    return df.withColumn("label", label_column(classes))
+    """Add the class number; its metadata lists all classes, so a fit without the last one still knows it."""
+    names = {"ml_attr": {"type": "nominal", "name": "label", "vals": list(classes)}}
+    return df.withColumn("label", label_column(classes)).withMetadata("label", names)
 
 
 def predictions_frame(scored: DataFrame, classes: list[str]) -> DataFrame:
@@ -78,6 +80,26 @@ def perceptron(layers: list[int], seed: int = 7, max_iter: int = 200, block: int
     return MultilayerPerceptronClassifier(layers=layers, seed=seed, maxIter=max_iter, blockSize=block)
 
 
+def fit_until_held_out_worsens(layers: list[int], train: DataFrame, held_out: DataFrame, seed: int = 7,
+                               max_iter: int = 1000, step: int = 50):
+    """Train a perceptron ``step`` rounds at a time; return the model before the held-out loss stops falling.
+
+    Without held-out rows the first ``max_iter`` rounds are run as they are.
+    """
+    if held_out.isEmpty():
+        return perceptron(layers, seed, max_iter).fit(train)
+    chance = F.get(vector_to_array("probability"), F.col("label").cast("int"))
+    best, least, done = None, math.inf, 0
+    while done < max_iter:
+        net = perceptron(layers, seed, min(step, max_iter - done))
+        model = (net.setInitialWeights(best.weights) if best else net).fit(train)
+        loss = model.transform(held_out).agg(F.avg(-F.log(F.greatest(chance, F.lit(1e-12))))).first()[0]
+        if best and not loss < least:
+            break
+        best, least, done = model, loss, done + step
+    return best
+
+
 def fit_and_predict(estimator, train: DataFrame, test: DataFrame, classes: list[str]) -> DataFrame:
     """Fit on labelled ``train (pk_id, category, features)``; predict ``test``."""
     model = estimator.fit(with_labels(train, classes))
@@ -131,15 +153,17 @@ def one_vs_one_svm(train: DataFrame, test: DataFrame, classes: list[str], reg: f
     Ties go to the class earlier in sorted order.  Pair fits run concurrently.
     """
     labelled = with_labels(train, classes).persist()
-    n = labelled.count()
+    n = {r.label: r["count"] for r in labelled.groupBy("label").count().collect()}
     pairs = list(combinations(range(len(classes)), 2))
 
     def fit_pair(pair):
         a, b = pair
         sub = labelled.where(F.col("label").isin(float(a), float(b))).withColumn(
             "y", (F.col("label") == float(b)).cast("double"))
-        # C = 1 on the hinge-loss sum is regParam = 1 / (C n) on MLlib's mean loss.
-        model = LinearSVC(regParam=1.0 / (reg * max(n, 1)), labelCol="y", maxIter=50, tol=1e-4).fit(sub)
+        # C = 1 on the hinge-loss sum is regParam = 1 / (C n) on MLlib's mean loss, n being the letters of the pair.
+        letters = n.get(a, 0) + n.get(b, 0)
+        model = LinearSVC(regParam=1.0 / (reg * max(letters, 1)), labelCol="y", maxIter=50, tol=1e-4,
+                          standardization=False).fit(sub)
         return a, b, model
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:

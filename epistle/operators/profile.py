@@ -72,7 +72,10 @@ def _histogram(values: DataFrame, group_cols: list[str], feature: str, bins: int
         F.min(x).alias("lo"), F.max(x).alias("hi"), F.count("*").alias("n_all")
     )
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
-    raw_bin = F.floor((x - F.col("lo")) / width).cast("int") + 1
+    near_bin = F.floor((x - F.col("lo")) / width).cast("int") + 1
+    # The division may round across an edge: the bin's own bounds decide.
+    raw_bin = (near_bin + (x >= F.col("lo") + near_bin * width).cast("int")
+               - (x < F.col("lo") + (near_bin - 1) * width).cast("int"))
     # One row per group: small, so it is broadcast to the letter rows.
     binned = values.where(x.isNotNull()).join(F.broadcast(stats), group_cols, "inner").select(
         *group_cols,

@@ -122,7 +122,8 @@ def svm_classifier(spark: SparkSession, tables_dir: str, feature_set: str = "tfi
 
 def _topics(job: LetterJob, k: int = 20, max_iter: int = 20) -> DataFrame:
     data = letter_vectors(job, "tfidf_ngram").persist()
-    lda = LDA(k=k, maxIter=max_iter, optimizer="online", seed=SEED, featuresCol="features")
+    # Every round reads all training letters.
+    lda = LDA(k=k, maxIter=max_iter, optimizer="online", subsamplingRate=1.0, seed=SEED, featuresCol="features")
     model = lda.fit(job.train(data))
     model.write().overwrite().save(job.store.path("models", "lda"))
     mixed = model.transform(data)
@@ -137,18 +138,18 @@ def lda_topic_mixtures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _topics(LetterJob(spark, tables_dir)).select("pk_id", "split", "topics")
 
 
-def _validation_split(job: LetterJob, train: DataFrame) -> DataFrame:
-    """Training letters minus a seeded 20% validation hold-out."""
-    h = ev.holdout_hash(F.lit(SEED), F.col("pk_id"))
-    return train.where(h % 100 >= 20)
+def _fit_network(job: LetterJob, train: DataFrame, layers: list[int], max_iter: int):
+    """A network that trains until a seeded 20% hold-out of the training letters stops improving."""
+    share = ev.holdout_hash(F.lit(SEED), F.col("pk_id")) % 100
+    labelled = clf.with_labels(train, job.classes)
+    return clf.fit_until_held_out_worsens(layers, labelled.where(share >= 20), labelled.where(share < 20), SEED, max_iter)
 
 
 def topic_network_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = LetterJob(spark, tables_dir)
     topics = _topics(job).select("pk_id", "split", "category", array_to_vector("topics").alias("features")).persist()
-    net = clf.perceptron([20, 32, len(job.classes)], SEED, max_iter=300)
-    pred, _ = clf.fit_and_predict(net, _validation_split(job, job.train(topics)), job.test(topics), job.classes)
-    return pred
+    net = _fit_network(job, job.train(topics), [20, 32, len(job.classes)], max_iter=1000)
+    return clf.predictions_frame(net.transform(job.test(topics)), job.classes)
 
 
 # -- scaled counts --------------------------------------------------------------
@@ -199,9 +200,7 @@ def _scaled_vectors(job: LetterJob) -> DataFrame:
 
 
 def _scaled_network(job: LetterJob, train: DataFrame, score: DataFrame, size: int) -> DataFrame:
-    net = clf.perceptron([size, 64, len(job.classes)], SEED, max_iter=100)
-    model = net.fit(clf.with_labels(_validation_split(job, train), job.classes))
-    return model.transform(score)
+    return _fit_network(job, train, [size, 64, len(job.classes)], max_iter=100).transform(score)
 
 
 def scaled_count_network(spark: SparkSession, tables_dir: str) -> DataFrame:

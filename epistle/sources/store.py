@@ -20,7 +20,6 @@ A write replaces only the folder of the table it names.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -28,10 +27,6 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# How many files a keyed feature is written as; rows are hash-partitioned on
-# pk_id so later joins on pk_id read co-located files.
-FEATURE_FILES = 16
-
 
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
@@ -115,7 +110,7 @@ class Store:
     def write_feature(self, df: DataFrame, feature: str, version: str, key: str = "pk_id") -> None:
         """Store one feature ``(key, feature)`` under ``version``, replacing it."""
         (df.select(key, feature)
-           .repartition(FEATURE_FILES, key)
+           .repartition(key)
            .write.mode("overwrite")
            .parquet(self.path("features", version, feature)))
 
@@ -177,7 +172,3 @@ class Store:
         df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
         return path
 
-
-def local_scratch() -> str:
-    """A fresh folder for a local run (tests and command-line use only)."""
-    return tempfile.mkdtemp(prefix="epistle-run-", dir=os.environ.get("TMPDIR", "/tmp"))

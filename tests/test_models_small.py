@@ -90,3 +90,28 @@ def test_padded_sequences_keep_tail(spark):
     assert seqs[1] == [ids["b"], ids["c"], ids["d"]]
     assert seqs[2] == [0, 0, ids["b"]]
     assert seqs[3] == [0, 0, 0]
+
+
+def test_network_stops_when_the_held_out_loss_stops_falling(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from epistle.operators import classifiers
+
+    rows = [(i, "ab"[i % 2], Vectors.dense([i % 2 + i % 5 / 10, 1.0])) for i in range(60)]
+    data = classifiers.with_labels(spark.createDataFrame(rows, ["pk_id", "category", "features"]), ["a", "b", "c"])
+    wrong = data.withColumn("label", 1 - data["label"])
+    early = classifiers.fit_until_held_out_worsens([2, 3, 3], data, wrong, max_iter=40, step=2)
+    late = classifiers.fit_until_held_out_worsens([2, 3, 3], data, data, max_iter=40, step=2)
+    right = lambda model: model.transform(data).where("prediction = label").count()
+    assert right(late) == 60
+    assert early.weights != late.weights
+
+
+def test_a_fold_without_the_last_class_still_knows_it(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from epistle.operators import classifiers
+
+    rows = spark.createDataFrame([(i, "ab"[i % 2], Vectors.dense([i % 2])) for i in range(8)], ["pk_id", "category", "features"])
+    model = classifiers.random_forest(trees=2).fit(classifiers.with_labels(rows, ["a", "b", "c"]))
+    assert model.numClasses == 3

@@ -36,3 +36,12 @@ def test_histogram_bins_and_constant_column(spark):
     assert rows[1].density == pytest.approx(1 / (4 * 5))
     const = feature_histogram(spark.createDataFrame([(3,), (3,)], "letter_length long"), bins=10).collect()
     assert len(const) == 1 and const[0].n == 2 and const[0].density is None
+
+
+def test_histogram_edges_belong_to_the_bin_that_starts_there(spark):
+    from epistle.operators.profile import feature_histogram
+
+    rows = spark.createDataFrame([(0.0,), (137.0,), (274.0,)], "letter_length double")
+    filled = {r.bin: r for r in feature_histogram(rows).where("n > 0").collect()}
+    assert set(filled) == {1, 51, 100}
+    assert filled[51].lower <= 137.0 < filled[51].upper
