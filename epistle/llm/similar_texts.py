@@ -191,8 +191,9 @@ def group_similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> D
     found = []
     for turn in range(HUB_ROUNDS + 1):
         if turn < HUB_ROUNDS:
-            # Each document meets one hub of its lists that is in another component; every round has other hubs.
-            mix = F.xxhash64("doc_id", F.lit(turn)).alias("mix")
+            # Each document meets one hub of its lists that is in another component: the smallest
+            # id at first, as copies tend to be closest to the text they come from, then another one.
+            mix = (F.xxhash64("doc_id", F.lit(turn)) if turn else F.lit(0).cast("bigint")).alias("mix")
             hubs = lists.groupBy("list").agg(F.min(F.struct(mix, "component", "doc_id", "size")).alias("hub"))
             pairs = (lists.join(hubs, "list").where((F.col("component") != F.col("hub.component"))
                                                     & _fits("size", "hub.size", percent))
