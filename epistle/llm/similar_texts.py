@@ -4,8 +4,9 @@
    enough share a shingle among the first few of each.
 2. Documents with identical prefixes and sizes form one group, and only groups
    meet in the join on prefix shingles.
-3. Groups that share a shingle are expanded to their members, which are
-   verified by their full sets.
+3. Groups that share a shingle are expanded to their members.  Two members
+   form a pair only if the shingles that each has before the shared one leave
+   room for the overlap that they need; the pairs are verified by their full sets.
 
 Where many texts are alike, nearly all of them link to one hub in their list.
 So each is first verified against hubs; only texts that are still in different
@@ -89,7 +90,7 @@ def _prefixes(docs: DataFrame, frequency: np.ndarray, words: int, percent: int)
                         continue
                     length = len(found) - -(-percent * len(found) // 100) + 1
                     order = np.lexsort((found, shared.value[_counter(found)]))[:length]
-                    prefix = np.sort(found[order]).view(np.int64)
+                    prefix = found[order].view(np.int64)
                     digest = hashlib.blake2b(prefix.tobytes() + len(found).to_bytes(8, "little"), digest_size=8).digest()
                     rows.append((doc_id, len(found), hashlib.blake2b(found.tobytes(), digest_size=16).hexdigest(),
                                  int.from_bytes(digest, "little", signed=True), prefix))
@@ -141,8 +142,16 @@ def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return attach(near, "hashes").mapInArrow(check(do_overlap), "a bigint, b bigint")
 
 
-def _fits(size: str, other: str, percent: int):
-    return (100 * F.least(size, other) >= percent * F.greatest(size, other))
+def _fits(a: str, b: str, percent: int):
+    """Whether two members of a list can be similar if its shingle is the first that they share.
+
+    ``a`` and ``b`` are column prefixes.  All shingles before the place of the
+    shared one are missing in the other set.  The first shared shingle of a
+    similar pair always passes, so its list is enough to find the pair.
+    """
+    size, other = F.col(f"{a}size"), F.col(f"{b}size")
+    room = F.least(size - F.col(f"{a}place"), other - F.col(f"{b}place"))
+    return (100 * F.least(size, other) >= percent * F.greatest(size, other)) & ((100 + percent) * room >= percent * (size + other))
 
 
 def _merge(lists: DataFrame, links: DataFrame) -> DataFrame:
@@ -155,12 +164,15 @@ def _merge(lists: DataFrame, links: DataFrame) -> DataFrame:
 def _open_lists(lists: DataFrame) -> DataFrame:
     """The lists that can still give a link, and of those with the same members only one.
 
-    A list whose members are all in one component has nothing left to find.
+    A list whose members are all in one component has nothing left to find.  Of
+    lists with the same members the first in the order of shingles stays: each
+    member has it at an earlier place than the others.
     """
     of_list = lists.groupBy("list").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"),
+        F.sum("place").alias("places"),
         F.bit_xor(F.xxhash64("doc_id")).alias("members"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("again"))
-    chosen = of_list.where("low < high").groupBy("n", "members", "again").agg(F.min("list").alias("list"))
+    chosen = of_list.where("low < high").groupBy("n", "members", "again").agg(F.min_by("list", F.struct("places", "list")).alias("list"))
     return lists.join(chosen.select("list"), "list", "left_semi")
 
 
@@ -179,11 +191,11 @@ def group_similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> D
         F.min("doc_id").alias("doc_id"), F.first("group_key").alias("group_key"), F.first("n_shingles").alias("size"))
     classes = stored(classes, "classes")
     groups = rows.where("n_shingles > 0").groupBy("group_key").agg(F.first("prefix").alias("prefix"))
-    postings = stored(groups.select("group_key", F.explode("prefix").alias("list")), "postings")
+    postings = stored(groups.select("group_key", F.posexplode("prefix").alias("place", "list")), "postings")
     shared = postings.groupBy("list").agg(F.count("*").alias("n")).where("n > 1").select("list")
     alone = classes.groupBy("group_key").agg(F.count("*").alias("n")).where("n > 1")
-    met = postings.join(shared, "list").unionByName(alone.select("group_key", F.col("group_key").alias("list")))
-    lists = stored(met.join(classes, "group_key").select("list", "doc_id", "size", F.col("doc_id").alias("component")), "lists")
+    met = postings.join(shared, "list").unionByName(alone.select("group_key", F.lit(0).alias("place"), F.col("group_key").alias("list")))
+    lists = stored(met.join(classes, "group_key").select("list", "doc_id", "size", "place", F.col("doc_id").alias("component")), "lists")
     lists = stored(_open_lists(lists), "lists")
 
     sets = stored(_shingle_table(docs.join(lists.select("doc_id").distinct(), "doc_id", "left_semi")
@@ -191,17 +203,17 @@ def group_similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> D
     found = []
     for turn in range(HUB_ROUNDS + 1):
         if turn < HUB_ROUNDS:
-            # Each document meets one hub of its lists that is in another component: the smallest
-            # id at first, as copies tend to be closest to the text they come from, then another one.
-            mix = (F.xxhash64("doc_id", F.lit(turn)) if turn else F.lit(0).cast("bigint")).alias("mix")
-            hubs = lists.groupBy("list").agg(F.min(F.struct(mix, "component", "doc_id", "size")).alias("hub"))
+            # Each document meets one hub of its lists that is in another component: at first the one
+            # with the fewest shingles of its own, as an original has, then another one.
+            rank = (F.xxhash64("doc_id", F.lit(turn)) if turn else F.col("place").cast("bigint")).alias("rank")
+            hubs = lists.groupBy("list").agg(F.min(F.struct(rank, "component", "doc_id", "size", "place")).alias("hub"))
             pairs = (lists.join(hubs, "list").where((F.col("component") != F.col("hub.component"))
-                                                    & _fits("size", "hub.size", percent))
+                                                    & _fits("", "hub.", percent))
                      .groupBy(F.col("doc_id").alias("a")).agg(F.min("hub").alias("hub")).select("a", F.col("hub.doc_id").alias("b")))
         else:
-            other = lists.select("list", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "size", "component")])
+            other = lists.select("list", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "size", "place", "component")])
             pairs = (lists.join(other, "list").where((F.col("component") < F.col("other_component"))
-                                                     & _fits("size", "other_size", percent))
+                                                     & _fits("", "other_", percent))
                      .select(F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b")).distinct())
         links = stored(_verify(pairs, sets, percent), "similar")
         found.append(links)
