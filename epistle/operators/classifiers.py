@@ -1,7 +1,7 @@
 """MLlib estimators over long-form letter vectors.
 
 Long-form rows ``(pk_id, term, weight)`` become one sparse vector per letter:
-the vocabulary index is joined on (broadcast when the vocabulary is capped),
+the vocabulary index is joined on (Spark broadcasts it when it is small),
 each letter's ``(index, weight)`` pairs are gathered in its own group, and a
 small Arrow-batched function builds the ``SparseVector``.  Everything else -
 fitting and scoring - is MLlib.
@@ -26,8 +26,6 @@ from pyspark.sql import types as T
 
 from epistle.operators.vectors import class_of_label, label_column
 
-BROADCAST_INDEX_ROWS = 1_000_000
-
 
 def _sparse_builder(size: int):
     @F.udf(returnType=VectorUDT(), useArrow=True)
@@ -42,10 +40,7 @@ def _sparse_builder(size: int):
 def assemble_sparse(long_df: DataFrame, index: DataFrame, size: int, letters: DataFrame,
                     key: str = "term", index_col: str = "term_index", value_col: str = "weight") -> DataFrame:
     """``(pk_id, features)``: one sparse vector of ``size`` per letter of ``letters``."""
-    idx = index.select(key, index_col)
-    if size <= BROADCAST_INDEX_ROWS:
-        idx = F.broadcast(idx)
-    pairs = long_df.join(idx, key, "inner").groupBy("pk_id").agg(
+    pairs = long_df.join(index.select(key, index_col), key, "inner").groupBy("pk_id").agg(
         F.array_sort(F.collect_list(F.struct(F.col(index_col).cast("int").alias("i"), F.col(value_col).cast("double").alias("v")))).alias("p")
     )
     build = _sparse_builder(size)

@@ -24,9 +24,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Above this many terms the model table is joined by shuffle rather than broadcast.
-BROADCAST_MODEL_TERMS = 2_000_000
-
 
 def _class_col(c: str) -> str:
     return "lw_" + "".join(ch if ch.isalnum() else f"_{ord(ch):x}_" for ch in c)
@@ -47,11 +44,8 @@ class NaiveBayesModel:
 
         ``vectors`` has ``pk_id, term, weight``; letters without rows get the prior.
         """
-        tw = self.term_weights
-        if self.n_terms <= BROADCAST_MODEL_TERMS:
-            tw = F.broadcast(tw)
         cols = [_class_col(c) for c in self.classes]
-        joined = vectors.join(tw, "term", "left")
+        joined = vectors.join(self.term_weights, "term", "left")
         sums = joined.groupBy("pk_id").agg(
             F.sum("weight").alias("_x"),
             *[F.sum(F.col("weight") * F.coalesce(F.col(c), F.lit(0.0))).alias(c) for c in cols],

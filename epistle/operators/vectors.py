@@ -8,8 +8,8 @@ A fitted vectorizer is a small set of tables, not a driver-side dictionary:
 
 Transforming explodes each letter's terms, counts them per letter, joins the
 vocabulary and L2-normalises per letter.  Letters are hash-partitioned on
-``pk_id`` once, so the per-letter count, the vocabulary join (broadcast when
-the vocabulary is capped) and the per-letter norm run without a further
+``pk_id`` once, so the per-letter count, the vocabulary join (a
+broadcast where Spark finds the vocabulary small) and the per-letter norm run without a further
 shuffle; only the corpus-wide term totals shuffle, on ``term``, after
 map-side combining.
 """
@@ -24,9 +24,6 @@ from pyspark.sql import functions as F
 
 from epistle.functions import text as tx
 
-# Above this many rows a vocabulary is joined by shuffle rather than broadcast.
-BROADCAST_VOCABULARY_ROWS = 1_000_000
-
 
 def ordered_index(df: DataFrame, order_cols: list[str], name: str, start: int = 0) -> DataFrame:
     """Add a consecutive index in the total order ``order_cols``, without one-partition windows.
@@ -36,9 +33,8 @@ def ordered_index(df: DataFrame, order_cols: list[str], name: str, start: int =
     partition) gives the offsets.  The ranged frame is checkpointed so both
     passes see the same partitioning.
     """
-    parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
     ranged = (
-        df.repartitionByRange(parts, *order_cols).sortWithinPartitions(*order_cols)
+        df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
@@ -115,9 +111,9 @@ def letter_term_counts(docs: DataFrame, params: VectorizerParams, text_col: str
     Letters are hash-partitioned on ``pk_id`` first, so the per-letter group-by
     and any later per-letter window need no further shuffle.
     """
-    parts = partitions or docs.sparkSession.sparkContext.defaultParallelism
+    dealt = (partitions, "pk_id") if partitions else ("pk_id",)
     return (
-        docs.select("pk_id", text_col).repartition(parts, "pk_id")
+        docs.select("pk_id", text_col).repartition(*dealt)
         .select("pk_id", F.explode(extract_terms(params, F.col(text_col))).alias("term"))
         .groupBy("pk_id", "term").agg(F.count("*").cast("bigint").alias("count"))
     )
@@ -132,14 +128,9 @@ class TermVectorizerModel:
         self.n_docs = n_docs
         self.vocab_size = vocab_size
 
-    def _vocab_for_join(self) -> DataFrame:
-        if self.vocab_size <= BROADCAST_VOCABULARY_ROWS:
-            return F.broadcast(self.vocabulary)
-        return self.vocabulary
-
     def transform_counts(self, counts: DataFrame) -> DataFrame:
         """``(pk_id, term, weight)`` from per-letter counts; out-of-vocabulary terms are ignored."""
-        joined = counts.join(self._vocab_for_join(), "term", "inner")
+        joined = counts.join(self.vocabulary, "term", "inner")
         raw = F.col("count").cast("double") * (F.col("idf") if self.params.use_idf else F.lit(1.0))
         out = joined.select("pk_id", "term", raw.alias("weight"))
         if self.params.norm:

@@ -22,6 +22,7 @@ from epistle.plans import queries as q
 from epistle.plans.context import LetterJob
 
 SEED = 7
+WORD_VECTOR_TASK_CHARS = 32_000_000  # text that one task trains on in each pass
 
 
 # -- baselines ------------------------------------------------------------------
@@ -216,11 +217,20 @@ def scaled_count_network(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- embeddings -----------------------------------------------------------------
 
 
-def _word_vectors(job: LetterJob, size: int = 100) -> DataFrame:
-    sentences = job.trainable_normalized.select(F.split(F.trim("text_normalized"), r"\s+").alias("words"))
-    sentences = sentences.select(F.filter("words", lambda w: w != "").alias("words"))
+def _word_vectors(job: LetterJob, size: int = 100, task_chars: int = WORD_VECTOR_TASK_CHARS) -> DataFrame:
+    """Word vectors of all trainable letters, trained in one task per ``task_chars`` characters of text.
+
+    Letters are dealt out by id and sorted.  The same letters give the same vectors while one
+    task is enough; with several, MLlib numbers equally frequent words and adds up the tasks'
+    vectors in the order in which they arrive, so that the values vary from run to run.
+    """
+    letters = job.trainable_normalized.select("pk_id", "text_normalized")
+    chars = letters.agg(F.sum(F.length("text_normalized"))).first()[0] or 0
+    tasks = -(-chars // task_chars) or 1
+    sentences = letters.repartition(tasks, "pk_id").sortWithinPartitions("pk_id").select(
+        F.filter(F.split("text_normalized", r"\s+"), lambda w: w != "").alias("words"))
     w2v = Word2Vec(vectorSize=size, windowSize=5, minCount=5, seed=SEED, inputCol="words",
-                   maxSentenceLength=1 << 20, numPartitions=1)
+                   maxSentenceLength=1 << 20, numPartitions=tasks)
     model = w2v.fit(sentences)
     return model.getVectors().select("word", vector_to_array("vector", "float32").alias("vector"))
 

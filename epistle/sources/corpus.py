@@ -73,10 +73,12 @@ def rank_files(files: DataFrame) -> DataFrame:
     """Deduplicate copies and rank each folder-and-id's files, newest first.
 
     Rows equal in ``path`` and ``modified`` are copies of one delivery.  Rank 1
-    is the winner: latest ``modified``, ties to the smaller path.
+    is the winner: latest ``modified``, ties to the smaller path.  Files with a
+    bad path have no id and no rank; each is dealt out by its own path.
     """
     parsed = parse_file_paths(files.dropDuplicates(["path", "modified"]))
-    w = Window.partitionBy("file_split", "file_pk_id").orderBy(F.col("modified").desc(), F.col("path").asc())
+    bad_path = F.when(F.col("file_pk_id").isNull(), F.col("path"))
+    w = Window.partitionBy("file_split", "file_pk_id", bad_path).orderBy(F.col("modified").desc(), F.col("path").asc())
     return parsed.withColumn(
         "file_rank", F.when(F.col("file_pk_id").isNotNull(), F.row_number().over(w))
     )
