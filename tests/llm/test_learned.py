@@ -46,3 +46,21 @@ def test_mixing_reaches_the_targets(spark):
     shares = {r.domain: r.n for r in found.groupBy("domain").agg(F.sum(F.col("rate") * F.col("n_words")).alias("n")).collect()}
     assert shares["poor"] / (shares["good"] + shares["poor"]) == pytest.approx(0.1, abs=0.01)
     assert found.where("rate < 0").isEmpty() and found.count() == 402
+
+
+def test_a_domain_with_hardly_any_words_changes_nothing_else(spark):
+    """One short text of a wanted domain must neither repeat other texts nor drop clean ones."""
+    rows = [(i, 1000, [0.98, 0.001, 0.019]) for i in range(200)] + [(i, 1000, [0.05, 0.0, 0.95]) for i in range(200, 240)]
+    chances = spark.createDataFrame([*rows, (300, 20, [0.8, 0.15, 0.05])], "doc_id bigint, n_words bigint, chances array<double>")
+    found = mixing.fit_rates(chances, ["good", "poor", "toxic"], {"good": 0.94, "poor": 0.03, "toxic": 0.03})
+    rates = {r.doc_id: r.rate for r in found.collect()}
+    assert all(0.95 <= rates[i] <= 1 for i in [*range(200), 300])
+    assert all(0 <= rates[i] < 0.5 for i in range(200, 240))
+
+
+def test_a_rare_domain_is_repeated_up_to_its_bound(spark):
+    rows = [(i, 100, [1.0, 0.0]) for i in range(90)] + [(i, 100, [0.0, 1.0]) for i in range(90, 100)]
+    chances = spark.createDataFrame(rows, "doc_id bigint, n_words bigint, chances array<double>")
+    for most, expected in ((1.0, 1.0), (2.0, 2.0), (5.0, 3.0)):
+        rates = {r.doc_id: r.rate for r in mixing.fit_rates(chances, ["a", "b"], {"a": 0.75, "b": 0.25}, most=most).collect()}
+        assert rates[0] == pytest.approx(1, abs=0.01) and rates[95] == pytest.approx(expected, abs=0.02)
