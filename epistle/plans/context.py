@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from epistle.operators import features as feat
 from epistle.sources import corpus as cp
 from epistle.sources import tables
-from epistle.sources.store import Store
+from epistle.sources.store import Store, path_exists
 
 DEFAULT_VERSION = "v1"
 
@@ -37,6 +37,16 @@ class LetterJob:
         self.version = version
         self.length_limit = length_limit
 
+    @cached_property
+    def kept(self) -> Store:
+        """Results that later runs over the same tables find again: reports, models and the runs log."""
+        return self.kept_store(self.spark, self.tables_dir, "results")
+
+    @staticmethod
+    def kept_store(spark: SparkSession, tables_dir: str, *purpose: str, reuse: bool = False) -> Store:
+        paths = [tables.table_path(tables_dir, name) for name in ("letter_manifest", "letter_files")]
+        return Store.for_inputs(spark, paths, *purpose, reuse=reuse)
+
     # -- inputs -------------------------------------------------------------
     @cached_property
     def manifest(self) -> DataFrame:
@@ -192,7 +202,11 @@ class LetterJob:
             params = vec.FEATURE_SETS[feature_set]
             docs = self.trainable_normalized
             counts = vec.letter_term_counts(docs, params).persist()
-            model = vec.fit_vectorizer(docs, params, counts=counts)
+            saved = self.store.path("models", "vectorizer", feature_set)
+            if self.store.reuse and path_exists(self.spark, f"{saved}/meta/_SUCCESS"):
+                model = vec.TermVectorizerModel.load(self.spark, saved)
+            else:
+                model = vec.fit_vectorizer(docs, params, counts=counts)
             cache[feature_set] = (model, counts)
         return cache[feature_set]
 
@@ -201,8 +215,11 @@ class LetterJob:
         cache = self.__dict__.setdefault("_vectors", {})
         if feature_set not in cache:
             model, counts = self.vectorizer(feature_set)
+            if self.store.reuse and self.store.has_vectors(feature_set):
+                cache[feature_set] = self.store.read_vectors(feature_set)
+                return cache[feature_set]
+            model.save(self.store.path("models", "vectorizer", feature_set))
             long = model.transform_counts(counts)
             tagged = long.join(self.trainable.select("pk_id", "split"), "pk_id", "inner")
             cache[feature_set] = self.store.write_vectors(tagged.select("split", "pk_id", "term", "weight"), feature_set)
-            model.save(self.store.path("models", "vectorizer", feature_set))
         return cache[feature_set]

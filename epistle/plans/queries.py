@@ -238,13 +238,10 @@ def attach_feature_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def materialize_once(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Corpus word frequencies, stored once and reused on the second call."""
+    """Corpus word frequencies, computed by the first run over these tables and read by later ones."""
     job = LetterJob(spark, tables_dir)
-    first, _ = job.store.materialize_once("word_frequencies", job.version, lambda: job.word_freq)
-    second, reused = job.store.materialize_once("word_frequencies", job.version, lambda: job.word_freq)
-    if not reused:
-        raise RuntimeError("the stored word frequencies were not reused")
-    return second.select("term", "n")
+    found, _ = job.kept.materialize_once("word_frequencies", job.version, lambda: job.word_freq)
+    return found.select("term", "n")
 
 
 # -- term statistics ------------------------------------------------------------

@@ -10,11 +10,20 @@ from epistle.operators import vectors as vec
 from epistle.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes
 from epistle.plans.context import LetterJob
 from epistle.sources import corpus as cp
+from epistle.sources import tables
+from epistle.sources.store import Store
 from epistle.streaming import letters as st
 
 FILES_GLOB = "letter_files.parquet"
 
 
+def _job(spark: SparkSession, tables_dir: str, folder: str | None, glob: str, store: Store | None) -> LetterJob:
+    """A job whose store later runs of the same stream find again, so that they go on where it stopped."""
+    fixed = ["letter_manifest"] if folder else ["letter_manifest", "letter_files"]
+    paths = [tables.table_path(tables_dir, name) for name in fixed]
+    return LetterJob(spark, tables_dir, store=store or Store.for_inputs(spark, paths, "stream", folder or "", glob))
+
+
 def _stream(job: LetterJob, folder: str | None = None, glob: str = FILES_GLOB) -> DataFrame:
     return st.file_stream(job.spark, folder or job.tables_dir, glob)
 
@@ -22,10 +31,12 @@ def _stream(job: LetterJob, folder: str | None = None, glob: str = FILES_GLOB) -
 def incremental_letter_ingest(spark: SparkSession, tables_dir: str, folder: str | None = None,
                               glob: str = FILES_GLOB, store=None) -> DataFrame:
     """Upsert every arriving letter file into the corpus; newest file per letter wins."""
-    job = LetterJob(spark, tables_dir, store=store)
+    job = _job(spark, tables_dir, folder, glob, store)
     corpus = st.UpsertTable(spark, job.store.path("stream", "corpus"))
-    quarantine = st.UpsertTable(spark, job.store.path("stream", "quarantine"))
-    st.ingest_stream(_stream(job, folder, glob), job.manifest, corpus, quarantine, job.store.path("stream", "checkpoints", "corpus"))
+    arrivals = st.UpsertTable(spark, job.store.path("stream", "arrivals"))
+    st.ingest_stream(_stream(job, folder, glob), job.manifest, corpus, arrivals, job.store.path("stream", "checkpoints", "corpus"))
+    rejects = cp.find_rejects(job.manifest, arrivals.deltas())
+    rejects.write.mode("overwrite").parquet(job.store.path("stream", "quarantine"))
     return corpus.current().select(*cp.CORPUS_COLUMNS, "modified")
 
 
@@ -36,7 +47,7 @@ def _features(paired: DataFrame) -> DataFrame:
 def streaming_feature_extraction(spark: SparkSession, tables_dir: str, folder: str | None = None,
                                  glob: str = FILES_GLOB, store=None) -> DataFrame:
     """Keep each letter's raw features current as its files arrive."""
-    job = LetterJob(spark, tables_dir, store=store)
+    job = _job(spark, tables_dir, folder, glob, store)
     table = st.UpsertTable(spark, job.store.path("stream", "features"))
     st.feature_stream(_stream(job, folder, glob), job.manifest, table, job.store.path("stream", "checkpoints", "features"),
                       _features)
@@ -60,7 +71,7 @@ def _saved_scorer(job: LetterJob) -> tuple[str, str]:
 def stream_score_new_letters(spark: SparkSession, tables_dir: str, folder: str | None = None,
                              glob: str = FILES_GLOB, store=None, length_limit: int = 35000) -> DataFrame:
     """Score arriving letters with a saved vectorizer and model; one current prediction each."""
-    job = LetterJob(spark, tables_dir, store=store)
+    job = _job(spark, tables_dir, folder, glob, store)
     vec_path, nb_path = _saved_scorer(job)
     vectorizer = vec.TermVectorizerModel.load(spark, vec_path)
     model = NaiveBayesModel.load(spark, nb_path)

@@ -18,7 +18,8 @@ that every source row is accounted for exactly once:
 
 The work is a handful of shuffles keyed by ``pk_id``: a distinct and a
 group-by over the manifest, one window over the files per (split, pk_id) and
-an equi-join; no step gathers more than one letter's files in one group.
+an equi-join; no step gathers more than one letter's files in one group.  The
+texts are shuffled once, and the quarantine is found without reading them.
 """
 
 from __future__ import annotations
@@ -84,24 +85,41 @@ def rank_files(files: DataFrame) -> DataFrame:
     )
 
 
+def newest_texts(files: DataFrame) -> DataFrame:
+    """``split``, ``pk_id`` and ``text`` of the winning file of each folder and id."""
+    parsed = parse_file_paths(files).where(F.col("file_pk_id").isNotNull()).select(
+        F.col("file_split").alias("split"), F.col("file_pk_id").alias("pk_id"), "path", "modified", "text")
+    newest = Window.partitionBy("split", "pk_id").orderBy(F.col("modified").desc(), F.col("path").asc())
+    return (parsed.withColumn("file_rank", F.row_number().over(newest)).where(F.col("file_rank") == 1)
+            .select("split", "pk_id", "text"))
+
+
+def _split_manifest(manifest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cleaned manifest rows of ids whose rows agree, and those of the others."""
+    rows = clean_manifest(manifest)
+    conflicting = rows.groupBy("pk_id").count().where(F.col("count") > 1).select("pk_id")
+    return rows.join(conflicting, "pk_id", "left_anti"), rows.join(conflicting, "pk_id", "left_semi")
+
+
 def build_corpus(manifest: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return ``(corpus, quarantine)`` for a manifest and a file listing.
 
     ``manifest`` has ``pk_id, category, master_tree, file_type, split``;
     ``files`` has ``path, modified, length, text`` (one row per delivered file).
     """
-    rows = clean_manifest(manifest)
-    conflicting = rows.groupBy("pk_id").count().where(F.col("count") > 1).select("pk_id")
-    accepted = rows.join(conflicting, "pk_id", "left_anti")
-    rejected_rows = rows.join(conflicting, "pk_id", "left_semi")
-
-    ranked = rank_files(files)
-    winners = ranked.where(F.col("file_rank") == 1).select(
-        F.col("file_split").alias("split"), F.col("file_pk_id").alias("pk_id"), "path", "modified", "text"
+    accepted, _ = _split_manifest(manifest)
+    corpus = accepted.join(newest_texts(files), ["split", "pk_id"], "inner").select(
+        "pk_id", "split", "category", "master_tree", "file_type", normalize_text(F.col("text")).alias("text")
     )
+    return corpus, find_rejects(manifest, files)
 
-    corpus = accepted.join(winners, ["split", "pk_id"], "inner").select(
-        "pk_id", "split", "category", "master_tree", "file_type", normalize_text(F.col("text")).alias("text")
+
+def find_rejects(manifest: DataFrame, files: DataFrame) -> DataFrame:
+    """The quarantine rows of a manifest and of ``files``, of which only ``path`` and ``modified`` are read."""
+    accepted, rejected_rows = _split_manifest(manifest)
+    ranked = rank_files(files.select("path", "modified"))
+    winners = ranked.where(F.col("file_rank") == 1).select(
+        F.col("file_split").alias("split"), F.col("file_pk_id").alias("pk_id"), "path", "modified"
     )
 
     def manifest_rows(df: DataFrame, reason: str) -> DataFrame:
@@ -133,14 +151,13 @@ def build_corpus(manifest: DataFrame, files: DataFrame) -> tuple[DataFrame, Data
         )
     )
 
-    quarantine = (
+    return (
         manifest_rows(rejected_rows, "conflicting_manifest")
         .unionByName(manifest_rows(missing, "missing_file"))
         .unionByName(bad_paths)
         .unionByName(superseded)
         .unionByName(unpaired)
     )
-    return corpus, quarantine
 
 
 def drop_long_documents(corpus: DataFrame, limit: int = 35000) -> DataFrame:

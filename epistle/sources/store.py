@@ -20,6 +20,8 @@ A write replaces only the folder of the table it names.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -69,22 +71,45 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+# Part of the name of lasting stores; raise it when a stage's stored rows change.
+FORMAT = 1
+
+
+def _state(spark: SparkSession, path: str) -> list:
+    """What changes when the file or folder at ``path`` is replaced."""
+    p, fs = _hadoop_path(spark, path)
+    content = fs.getContentSummary(p)
+    return [str(fs.makeQualified(p)), fs.getFileStatus(p).getModificationTime(), content.getFileCount(), content.getLength()]
+
+
 class Store:
     """Derived-data store rooted at ``root``.
 
     ``Store.for_session(spark)`` opens a new store inside the session's shared
     folder, one per job run, so concurrent runs never overwrite each other.
+    ``Store.for_inputs`` opens the lasting store of some input files.  With
+    ``reuse``, a table that is already complete is read instead of written.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, reuse: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.reuse = reuse
 
     @classmethod
     def for_session(cls, spark: SparkSession, name: str | None = None) -> "Store":
         run = name or uuid.uuid4().hex[:12]
         return cls(spark, f"{shared_root(spark)}/epistle/{run}")
 
+    @classmethod
+    def for_inputs(cls, spark: SparkSession, paths: list[str], *purpose: str, reuse: bool = False) -> "Store":
+        """The store of what ``purpose`` derives from the files at ``paths``, the same in every run.
+
+        Changed files lead to another store, so no old copy answers for them.
+        """
+        key = json.dumps([FORMAT, purpose, [_state(spark, path) for path in paths]])
+        return cls(spark, f"{shared_root(spark)}/epistle/kept-{hashlib.sha256(key.encode()).hexdigest()[:16]}", reuse)
+
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *[p.strip("/") for p in parts]])
 
@@ -92,6 +117,8 @@ class Store:
     def write_table(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
                     mode: str = "overwrite") -> DataFrame:
         """Write ``df`` as table ``name`` (replacing it) and return it read back."""
+        if self.reuse and self.has_table(name):
+            return self.read_table(name, columns=df.columns)
         path = self.path("tables", name)
         writer = df.write.mode(mode)
         if partition_by:
@@ -109,6 +136,8 @@ class Store:
     # -- keyed features -----------------------------------------------------
     def write_feature(self, df: DataFrame, feature: str, version: str, key: str = "pk_id") -> None:
         """Store one feature ``(key, feature)`` under ``version``, replacing it."""
+        if self.reuse and path_exists(self.spark, self.path("features", version, feature, "_SUCCESS")):
+            return
         (df.select(key, feature)
            .repartition(key)
            .write.mode("overwrite")
@@ -125,12 +154,6 @@ class Store:
     def read_feature(self, feature: str, version: str) -> DataFrame:
         return self.spark.read.parquet(self.path("features", version, feature))
 
-    def feature_versions(self) -> list[str]:
-        return list_dirs(self.spark, self.path("features"))
-
-    def stored_features(self, version: str) -> list[str]:
-        return list_dirs(self.spark, self.path("features", version))
-
     def attach_features(self, df: DataFrame, requests: Mapping[str, str], key: str = "pk_id") -> DataFrame:
         """Left-join each requested ``{feature: version}`` onto ``df`` by ``key``.
 
@@ -149,6 +172,9 @@ class Store:
            .partitionBy("split").parquet(path))
         return self.read_vectors(feature_set)
 
+    def has_vectors(self, feature_set: str) -> bool:
+        return path_exists(self.spark, self.path("vectors", feature_set, "_SUCCESS"))
+
     def read_vectors(self, feature_set: str, split: str | None = None) -> DataFrame:
         df = self.spark.read.parquet(self.path("vectors", feature_set))
         return df.where(F.col("split") == split) if split else df

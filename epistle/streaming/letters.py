@@ -11,8 +11,11 @@ The current table is the newest delta row per ``pk_id`` (latest ``modified``,
 ties to the smaller path), which is exactly the winner the batch corpus build
 picks - whatever order or grouping the files arrived in.  Each batch costs
 work in proportion to its own rows; reading the current table is one
-group-local window per letter.  ``compact`` folds the deltas into a base
-table when they grow long.
+group-local window per letter.  ``fold`` gathers the deltas in one table when
+there are many.
+
+The paths and times of all arrivals are kept too.  The quarantine is derived
+from them by the rules of the batch build, so both list the same rejects.
 """
 
 from __future__ import annotations
@@ -23,8 +26,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epistle.sources import corpus as cp
+from epistle.sources.store import list_dirs, path_exists
 from epistle.sources.tables import FILES_SCHEMA
 
+FOLD_AFTER = 100  # deltas
+
 
 def accepted_manifest(manifest: DataFrame) -> DataFrame:
     """Cleaned manifest rows of the ids whose rows agree."""
@@ -43,19 +49,6 @@ def paired_arrivals(batch: DataFrame, accepted: DataFrame) -> DataFrame:
         "pk_id", "split", "category", "master_tree", "file_type", "text", "modified", "path")
 
 
-def rejected_arrivals(batch: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Arrivals that can never pair: bad paths and ids no accepted row lists in that folder."""
-    parsed = cp.parse_file_paths(batch.dropDuplicates(["path", "modified"]))
-    bad = parsed.where(F.col("file_pk_id").isNull()).select(
-        F.lit("file").alias("source"), F.lit(None).cast("bigint").alias("pk_id"), F.lit(None).cast("string").alias("split"),
-        "path", "modified", F.lit("bad_path").alias("reason"))
-    valid = parsed.where(F.col("file_pk_id").isNotNull()).select(
-        F.col("file_split").alias("split"), F.col("file_pk_id").alias("pk_id"), "path", "modified")
-    unlisted = valid.join(accepted.select("split", "pk_id"), ["split", "pk_id"], "left_anti").select(
-        F.lit("file").alias("source"), "pk_id", "split", "path", "modified", F.lit("unlisted_file").alias("reason"))
-    return bad.unionByName(unlisted)
-
-
 def newest_per_letter(deltas: DataFrame) -> DataFrame:
     """The newest row per pk_id: latest modified, ties to the smaller path."""
     w = Window.partitionBy("pk_id").orderBy(F.col("modified").desc(), F.col("path").asc())
@@ -72,17 +65,33 @@ class UpsertTable:
     def write_delta(self, df: DataFrame, epoch: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/deltas/epoch={epoch}")
 
+    def _epochs(self, kind: str) -> list[int]:
+        """Epochs of the complete folders of ``kind``, in ascending order."""
+        names = list_dirs(self.spark, f"{self.path}/{kind}")
+        return sorted(int(n.split("=")[1]) for n in names if path_exists(self.spark, f"{self.path}/{kind}/{n}/_SUCCESS"))
+
+    def _parts(self) -> tuple[list[int], list[int]]:
+        """The newest folded epoch, if any, and the epochs of the deltas after it."""
+        folded = self._epochs("folded")[-1:]
+        return folded, [e for e in self._epochs("deltas") if not folded or e > folded[0]]
+
     def deltas(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/deltas")
+        """All rows since the last fold, with those that it kept."""
+        folded, later = self._parts()
+        return self.spark.read.parquet(*[f"{self.path}/folded/epoch={e}" for e in folded],
+                                       *[f"{self.path}/deltas/epoch={e}" for e in later])
 
     def current(self) -> DataFrame:
-        return newest_per_letter(self.deltas()).drop("epoch")
+        return newest_per_letter(self.deltas())
+
+    def fold(self, after: int = FOLD_AFTER) -> None:
+        """Once there are ``after`` deltas, write the current rows as one table that later reads start from.
 
-    def compact(self, epoch: int) -> None:
-        """Fold all deltas into one delta holding only the current rows."""
-        current = self.current().persist()
-        current.count()
-        self.write_delta(current, epoch)
+        Call it between runs of the stream, when no batch can be replayed.
+        """
+        _, later = self._parts()
+        if len(later) >= after:
+            self.current().write.mode("overwrite").parquet(f"{self.path}/folded/epoch={later[-1]}")
 
 
 def file_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
@@ -102,16 +111,17 @@ def run_upsert_stream(stream: DataFrame, checkpoint: str, handle: Callable[[Data
     query.awaitTermination()
 
 
-def ingest_stream(stream: DataFrame, manifest: DataFrame, corpus: UpsertTable, quarantine: UpsertTable,
+def ingest_stream(stream: DataFrame, manifest: DataFrame, corpus: UpsertTable, arrivals: UpsertTable,
                   checkpoint: str) -> None:
-    """Upsert arriving files into the corpus; rejects go to the quarantine deltas."""
+    """Upsert arriving files into the corpus and note the path and time of each in ``arrivals``."""
     accepted = accepted_manifest(manifest).persist()
 
     def handle(batch: DataFrame, epoch: int) -> None:
         corpus.write_delta(paired_arrivals(batch, accepted), epoch)
-        quarantine.write_delta(rejected_arrivals(batch, accepted), epoch)
+        arrivals.write_delta(batch.select("path", "modified"), epoch)
 
     run_upsert_stream(stream, checkpoint, handle)
+    corpus.fold()
 
 
 def feature_stream(stream: DataFrame, manifest: DataFrame, features: UpsertTable, checkpoint: str,
@@ -124,3 +134,4 @@ def feature_stream(stream: DataFrame, manifest: DataFrame, features: UpsertTable
         features.write_delta(compute(paired), epoch)
 
     run_upsert_stream(stream, checkpoint, handle)
+    features.fold()

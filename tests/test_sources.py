@@ -5,10 +5,11 @@ import os
 
 import pandas as pd
 
-from epistle.plans import streams
+from epistle.plans import queries, streams
 from epistle.sources import corpus as cp
 from epistle.sources import tables
 from epistle.sources.store import Store
+from epistle.streaming.letters import UpsertTable
 
 
 def test_text_files_and_manifest_csv(spark, scratch):
@@ -90,8 +91,55 @@ def test_stream_matches_batch_under_restarts(spark, scratch):
     assert sorted(tuple(r) for r in got.drop("modified").collect()) == sorted(tuple(r) for r in batch.collect())
     texts = {r.pk_id: r.text for r in got.collect()}
     assert texts[1].startswith("one v3")
+    rejects = spark.read.parquet(store.path("stream", "quarantine"))
+    assert sorted(map(str, rejects.collect())) == sorted(map(str, cp.find_rejects(m, f).collect()))
 
     feats = streams.streaming_feature_extraction(spark, tables_dir, folder=arrivals, glob="*.parquet",
                                                  store=Store(spark, os.path.join(scratch, "store2")))
     by_id = {r.pk_id: r for r in feats.collect()}
     assert by_id[1].enumeration_count == 2 and by_id[1].enumeration_repeated
+
+
+def test_folding_keeps_the_newest_rows_and_later_batches(spark, scratch):
+    table = UpsertTable(spark, os.path.join(scratch, "upserts"))
+    rows = lambda *r: spark.createDataFrame(list(r), "pk_id bigint, modified int, path string")
+    table.write_delta(rows((1, 1, "a"), (2, 1, "b")), 0)
+    table.write_delta(rows((1, 3, "c")), 1)
+    table.fold(after=3)
+    assert table.deltas().count() == 3
+    table.fold(after=2)
+    assert table.deltas().count() == 2
+    table.write_delta(rows((1, 2, "late"), (2, 5, "d")), 2)
+    assert sorted(r.path for r in table.current().collect()) == ["c", "d"]
+
+
+def test_texts_are_shuffled_once(spark, scratch):
+    manifest, files = _made_up_tables()
+    _write_tables(scratch, manifest, files)
+    corpus, rejects = cp.build_corpus(tables.read_manifest(spark, scratch), tables.read_files(spark, scratch))
+    assert corpus._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1
+    read = lambda df: df._jdf.queryExecution().sparkPlan().toString()
+    assert "text:string" in read(corpus) and "text:string" not in read(rejects)
+
+
+def test_stored_results_are_found_again_until_the_tables_change(spark, scratch):
+    manifest, files = _made_up_tables()
+    _write_tables(scratch, manifest, files)
+    first, second = (queries.materialize_once(spark, scratch) for _ in range(2))
+    assert first.inputFiles() == second.inputFiles()
+    words = {r.term for r in second.collect()}
+    _write_tables(scratch, manifest, files.assign(text=files["text"] + " omega"))
+    assert {r.term for r in queries.materialize_once(spark, scratch).collect()} == words | {"omega"}
+
+
+def test_a_stopped_stream_goes_on_in_a_later_call(spark, scratch):
+    manifest, files = _made_up_tables()
+    _write_tables(scratch, manifest, files)
+    arrivals = os.path.join(scratch, "arrivals")
+    os.makedirs(arrivals)
+    for i, chunk in enumerate((files.iloc[:4], files.iloc[4:])):
+        _to_parquet(chunk, os.path.join(arrivals, f"part-{i}.parquet"))
+        found = streams.incremental_letter_ingest(spark, scratch, folder=arrivals, glob="*.parquet")
+    batch, _ = cp.build_corpus(tables.read_manifest(spark, scratch), tables.read_files(spark, scratch))
+    assert sorted(r.pk_id for r in found.collect()) == sorted(r.pk_id for r in batch.collect())
+    assert len({name.rsplit("/", 2)[1] for name in found.inputFiles()}) == 2
