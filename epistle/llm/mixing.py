@@ -121,15 +121,14 @@ def fit_rates(chances: DataFrame, names: Sequence[str], targets: Mapping[str, fl
     return chances.withColumn("rate", _rate(taken, most))
 
 
-def copies(rate: Column, doc_id: Column, slack: float = 0.2) -> Column:
+def copies(rate: Column, doc_id: Column) -> Column:
     """A whole number of uses whose mean is ``rate``, drawn by a hash of the id.
 
-    Rates within ``slack`` of a whole number are rounded to it, so a document
-    that the targets hardly affect is neither lost nor repeated by chance.
+    No rate is rounded, low ones least of all: a domain that must shrink to a
+    tenth keeps every tenth of its documents.
     """
     draw = F.pmod(F.xxhash64(doc_id), F.lit(1_000_003)) / 1_000_003
-    near = F.abs(rate - F.round(rate)) <= slack
-    return F.when(near, F.round(rate)).otherwise(F.floor(rate + draw)).cast("int")
+    return F.floor(rate + draw).cast("int")
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], most: float = MOST_USES) -> DataFrame:

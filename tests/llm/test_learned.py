@@ -48,6 +48,17 @@ def test_mixing_reaches_the_targets(spark):
     assert found.where("rate < 0").isEmpty() and found.count() == 402
 
 
+@pytest.mark.parametrize("target", [0.05, 0.01, 0.3])
+def test_the_copies_reach_the_targets_too(spark, target):
+    """A third of all words belongs to the domain that must shrink."""
+    chances = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit(100).cast("bigint").alias("n_words"), F.when(
+        F.col("id") % 3 == 0, F.array(F.lit(0.01), F.lit(0.99))).otherwise(F.array(F.lit(0.99), F.lit(0.01))).alias("chances"))
+    found = mixing.fit_rates(chances, ["good", "poor"], {"good": 1 - target, "poor": target})
+    used = F.col("n_words") * mixing.copies(F.col("rate"), F.col("doc_id"))
+    good, poor = found.agg(*[F.sum(used * F.get("chances", F.lit(i))) for i in range(2)]).first()
+    assert poor / (good + poor) == pytest.approx(target, rel=0.1)
+
+
 def test_a_domain_with_hardly_any_words_changes_nothing_else(spark):
     """One short text of a wanted domain must neither repeat other texts nor drop clean ones."""
     rows = [(i, 1000, [0.98, 0.001, 0.019]) for i in range(200)] + [(i, 1000, [0.05, 0.0, 0.95]) for i in range(200, 240)]
