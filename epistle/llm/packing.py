@@ -1,8 +1,8 @@
 """Batches of similar length: bucket bounds that minimise padding, then batches under a token budget.
 
-Dynamic programming over the histogram of all lengths chooses the bounds.  The
-histogram keeps lengths up to STEPS apart and longer ones in cells of one part
-in STEPS, so its size depends on the longest text's order of magnitude alone.
+Dynamic programming over the histogram of all lengths chooses the bounds.  Every
+length has its own place there: a million different ones would need half a
+trillion tokens, so the histogram stays small, and a bucket more takes one pass.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from epistle.llm import tokens
 from epistle.llm.shared import in_order, stored, with_package
 
-STEPS = 64
 BUCKETS = 16
 BATCH_TOKENS = 65_536
 
@@ -35,30 +34,47 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
 
 
 def length_histogram(lengths: DataFrame) -> DataFrame:
-    """Rows, tokens and greatest length per cell of ``n_tokens``, in ascending order of length."""
-    width = F.greatest(F.lit(1.0), F.pow(F.lit(2.0), F.floor(F.log2(F.greatest("n_tokens", F.lit(1)) / STEPS))))
-    return (lengths.groupBy(F.ceil(F.col("n_tokens") / width).alias("step"), width.alias("width"))
-            .agg(F.count("*").alias("n"), F.sum("n_tokens").alias("tokens"), F.max("n_tokens").alias("longest"))
-            .select("longest", "n", "tokens").orderBy("longest"))
+    """Rows per ``n_tokens``, in ascending order of length."""
+    return lengths.groupBy(F.col("n_tokens").alias("length")).agg(F.count("*").alias("n")).orderBy("length")
 
 
-def best_bounds(longest: np.ndarray, n: np.ndarray, buckets: int) -> list[int]:
+def _one_more_bucket(cost: list[int | None], length: list[int], before: list[int]) -> tuple[list[int | None], list[int]]:
+    """The least padded size of the first lengths with one more bucket, and where that bucket starts.
+
+    A bucket from ``i`` to ``j`` adds ``length[j] * (before[j + 1] - before[i])``.  For each
+    start this is a line over ``length[j]``, and later starts have lower slopes.  So the
+    best start only moves on, and lines that are never the lowest are dropped.
+    """
+    least, came = [0], []
+    lines, at = [], 0
+    for j, x in enumerate(length):
+        if cost[j] is not None:
+            while len(lines) > at + 1:
+                a, b = lines[-2:]
+                if (cost[j] - cost[a]) * (before[b] - before[a]) > (cost[b] - cost[a]) * (before[j] - before[a]):
+                    break
+                lines.pop()
+            lines.append(j)
+        while at + 1 < len(lines) and cost[lines[at + 1]] - x * before[lines[at + 1]] < cost[lines[at]] - x * before[lines[at]]:
+            at += 1
+        came.append(lines[at])
+        least.append(cost[lines[at]] + x * (before[j + 1] - before[lines[at]]))
+    return least, came
+
+
+def best_bounds(length: np.ndarray, n: np.ndarray, buckets: int) -> list[int]:
     """Upper bounds of at most ``buckets`` buckets that need the fewest padded tokens in total."""
-    before = np.r_[0, np.cumsum(n)].astype(np.float64)
-    # cost[j]: the least padded size of the first j cells; a bucket over cells i..j-1 pads all to longest[j-1].
-    size = len(longest)
-    cost, came = np.r_[0.0, np.full(size, np.inf)], []
-    for _ in range(min(buckets, size)):
-        total = cost[:-1, None] + longest[None, :] * (before[None, 1:] - before[:-1, None])
-        total[np.tril_indices(size, -1)] = np.inf
-        came.append(total.argmin(0))
-        cost = np.minimum(np.r_[0.0, total.min(0)], np.inf)
-    bounds, end = [], size
-    for step in reversed(came):
+    length, before = length.tolist(), [0, *np.cumsum(n).tolist()]
+    cost, starts = [0, *[None] * len(length)], []
+    for _ in range(min(buckets, len(length))):
+        cost, came = _one_more_bucket(cost, length, before)
+        starts.append(came)
+    bounds, end = [], len(length)
+    for came in reversed(starts):
         if end == 0:
             break
-        bounds.append(int(longest[end - 1]))
-        end = int(step[end - 1])
+        bounds.append(length[end - 1])
+        end = came[end - 1]
     return bounds[::-1]
 
 
@@ -72,7 +88,7 @@ def pack(lengths: DataFrame, buckets: int = BUCKETS, batch_tokens: int = BATCH_T
     """
     lengths = stored(lengths, "lengths")
     cells = length_histogram(lengths).toPandas()
-    bounds = best_bounds(cells["longest"].to_numpy(), cells["n"].to_numpy(), buckets) or [1]
+    bounds = best_bounds(cells["length"].to_numpy(), cells["n"].to_numpy(), buckets) or [1]
     bucket = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b < F.col("n_tokens")))
     dealt = stored(in_order(lengths.withColumn("bucket", bucket).withColumn("mix", F.xxhash64("doc_id")),
                             "bucket", "mix", "doc_id").drop("mix"), "packed")

@@ -30,3 +30,9 @@ def test_batches_keep_every_row_within_the_budget(spark):
     for rows_of in batches.values():
         assert sorted(r.slot for r in rows_of) == list(range(len(rows_of)))
         assert len(rows_of) == 1 or len(rows_of) * rows_of[0].padded_length <= 400
+
+
+def test_long_texts_are_bounded_by_their_exact_lengths(spark):
+    rows = [(i, (1001, 1003, 1006)[i % 3]) for i in range(60)]
+    found = pack(spark.createDataFrame(rows, "doc_id bigint, n_tokens bigint"), buckets=3).collect()
+    assert len(found) == 60 and all(r.padded_length == r.n_tokens for r in found)
