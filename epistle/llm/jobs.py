@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epistle.llm import exact_dedup, language, mixing, packing, private_data, quality, repeated_passages, similar_texts, token_files, tokens
+from epistle.llm import (exact_dedup, language, mixing, packing, phrases, private_data, quality, repeated_passages, similar_texts,
+                         token_files, tokens)
 from epistle.llm.shared import read_table, stored
 
 
@@ -78,3 +79,8 @@ def similar_texts_by_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without the passages that occur more than once in the corpus."""
     return repeated_passages.remove_repeated_passages(read_table(spark, tables_dir, "documents")).drop("kept_text")
+
+
+def collocations(spark: SparkSession, tables_dir: str, most: int = 2000) -> DataFrame:
+    """The phrases of each language whose words keep together most."""
+    return phrases.leading_phrases(phrases.bound_phrases(read_table(spark, tables_dir, "documents")), most)
