@@ -24,7 +24,7 @@ from epistle.llm.shared import LETTERS_LOWER, LETTERS_UPPER, stored, with_packag
 LONGEST = 3
 LEAST = 10
 SHARE = 50
-SHARD_BYTES = 16 << 20  # text that is indexed at a time
+SHARD_BYTES = 6 << 20  # text that is indexed at a time
 BITS = 26  # the filter has 2 ** BITS bits: 8 MB
 SALTS = 64
 
