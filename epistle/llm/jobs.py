@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epistle.llm import (exact_dedup, language, mixing, packing, phrases, private_data, quality, repeated_passages, similar_texts,
-                         token_files, tokens)
+from epistle.llm import (exact_dedup, language, mixing, near_vectors, packing, phrases, private_data, quality, repeated_passages,
+                         similar_texts, token_files, tokens)
 from epistle.llm.shared import read_table, stored
 
 
@@ -84,3 +84,8 @@ def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame
 def collocations(spark: SparkSession, tables_dir: str, most: int = 2000) -> DataFrame:
     """The phrases of each language whose words keep together most."""
     return phrases.leading_phrases(phrases.bound_phrases(read_table(spark, tables_dir, "documents")), most)
+
+
+def near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings of one label that point in nearly the same direction."""
+    return near_vectors.link_near_vectors(read_table(spark, tables_dir, "embeddings"))
