@@ -180,6 +180,8 @@ def link_near_vectors(vectors: DataFrame, threshold: float = THRESHOLD, bucket:
              .withColumn("tile", F.pmod(F.xxhash64("id"), F.col("tiles")))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("tiles") - 1)))
              .withColumn("low", F.least("tile", "other")).withColumn("high", F.greatest("tile", "other")))
+    # Dealt out by tiles too, else all pairs of tiles of a bucket would stay in the task of the join before.
+    tiled = tiled.repartition(*place, "low", "high")
     found = stored(tiled.groupBy(*place, "low", "high").applyInArrow(_compare(threshold), _FOUND), "near-vectors")
 
     direct = found.groupBy("id").agg(F.sum("n_links").alias("direct"))
