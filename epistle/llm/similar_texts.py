@@ -102,14 +102,25 @@ def _prefixes(docs: DataFrame, frequency: np.ndarray, words: int, percent: int)
     return with_package(docs.select("doc_id", "text")).mapInArrow(cut, _PREFIX)
 
 
+def _packed(hashes: np.ndarray) -> bytes:
+    """The upper six bytes of each hash: sets are most of what this job moves."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def _unpacked(raw: pa.Buffer) -> np.ndarray:
+    out = np.zeros((raw.size // 6, 8), np.uint8)
+    out[:, 2:] = np.frombuffer(raw, np.uint8).reshape(-1, 6)
+    return out.view("<u8").ravel()
+
+
 def _shingle_table(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, the whole set, and how many of its hashes lie in each range."""
+    """``doc_id``, the whole set as hashes of 48 bits, and how many of them lie in each range."""
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in chunks(batch, "text"):
                 sets = shingle_sets(piece.column("text"), words)
                 ranges = [np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=RANGES).astype("<u4").tobytes() for s in sets]
-                yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array([s.tobytes() for s in sets], pa.binary()),
+                yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array([_packed(s) for s in sets], pa.binary()),
                                                   pa.array(ranges, pa.binary())], ["doc_id", "hashes", "ranges"])
 
     return with_package(docs).mapInArrow(fill, "doc_id bigint, hashes binary, ranges binary")
@@ -117,9 +128,9 @@ def _shingle_table(docs: DataFrame, words: int) -> DataFrame:
 
 def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets are similar enough: first by ranges, then in full."""
-    def attach(rows: DataFrame, column: str) -> DataFrame:
+    def attach(rows: DataFrame, column: str, of: DataFrame) -> DataFrame:
         for side in ("a", "b"):
-            rows = rows.join(sets.select(F.col("doc_id").alias(side), F.col(column).alias(f"of_{side}")), side)
+            rows = rows.join(of.select(F.col("doc_id").alias(side), F.col(column).alias(f"of_{side}")), side)
         return rows.select("a", "b", "of_a", "of_b")
 
     def check(overlap):
@@ -134,12 +145,14 @@ def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return np.minimum(x, y).sum() >= _least_overlap(x.sum(), y.sum(), percent)
 
     def do_overlap(x, y) -> bool:
-        x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+        x, y = _unpacked(x), _unpacked(y)
         both = np.sort(np.concatenate([x, y]))
         return (both[1:] == both[:-1]).sum() >= _least_overlap(len(x), len(y), percent)
 
-    near = attach(pairs, "ranges").mapInArrow(check(may_overlap), "a bigint, b bigint")
-    return attach(near, "hashes").mapInArrow(check(do_overlap), "a bigint, b bigint")
+    near = stored(attach(pairs, "ranges", sets).mapInArrow(check(may_overlap), "a bigint, b bigint"), "near-pairs")
+    # Later rounds ask for few sets; only those are moved.
+    asked = near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    return attach(near, "hashes", sets.join(asked, "doc_id", "left_semi")).mapInArrow(check(do_overlap), "a bigint, b bigint")
 
 
 def _fits(a: str, b: str, percent: int):
