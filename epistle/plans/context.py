@@ -223,3 +223,23 @@ class LetterJob:
             tagged = long.join(self.trainable.select("pk_id", "split"), "pk_id", "inner")
             cache[feature_set] = self.store.write_vectors(tagged.select("split", "pk_id", "term", "weight"), feature_set)
         return cache[feature_set]
+
+
+class DeliveryJob(LetterJob):
+    """The stages over a delivery as it comes: ``train_set.csv``, ``test_set.csv`` and the text files in their folders.
+
+    The small files are read once, into a table that all stages share.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, store: Store | None = None, **options):
+        super().__init__(spark, folder, store, **options)
+
+    @cached_property
+    def manifest(self) -> DataFrame:
+        train, test = (tables.scan_manifest_csv(self.spark, f"{self.tables_dir}/{split}_set.csv", split) for split in ("train", "test"))
+        return self.store.write_table(cp.union_splits(train, test), "delivered_manifest")
+
+    @cached_property
+    def files(self) -> DataFrame:
+        lists = F.col("path").isin("train_set.csv", "test_set.csv")
+        return self.store.write_table(tables.scan_text_files(self.spark, self.tables_dir).where(~lists), "delivered_files")

@@ -18,7 +18,7 @@ from epistle.operators import profile as pf
 from epistle.operators import terms as tm
 from epistle.operators import vectors as vec
 from epistle.operators.naive_bayes import fit_naive_bayes
-from epistle.plans.context import LetterJob
+from epistle.plans.context import DeliveryJob, LetterJob
 from epistle.sources import corpus as cp
 
 # -- corpus -------------------------------------------------------------------
@@ -374,6 +374,17 @@ def naive_bayes_classifier(spark: SparkSession, tables_dir: str, feature_set: st
     return _naive_bayes_predictions(LetterJob(spark, tables_dir), feature_set)
 
 
+def classify_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Classify the test letters of a delivery in ``folder``: two CSV lists and the text files they name.
+
+    Also writes the corpus and what did not fit into it.
+    """
+    job = DeliveryJob(spark, folder)
+    job.quarantine
+    letters = job.test(job.trainable).select("pk_id", "file_type", F.length("text").cast("bigint").alias("letter_length"))
+    return letters.join(_naive_bayes_predictions(job), "pk_id").select("pk_id", "category", "file_type", "letter_length", "prediction")
+
+
 def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.classification_report(_naive_bayes_predictions(LetterJob(spark, tables_dir), "count"))
 

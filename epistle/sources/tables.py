@@ -11,10 +11,15 @@ Two delivery shapes are supported:
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from epistle.sources.store import shared_root
+
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("pk_id", T.LongType()),
     T.StructField("category", T.StringType()),
@@ -72,52 +77,79 @@ def read_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_manifest_csv(spark: SparkSession, path: str, split: str) -> DataFrame:
-    """Read one headed manifest CSV and tag its rows with ``split``."""
+    """Read one headed manifest CSV and tag its rows with ``split``.
+
+    Quoted values keep their commas, doubled quotes and line breaks; ``""`` is an
+    empty value and nothing at all is null.
+    """
+    # The parser puts the null mark where nothing stands; as "", it would also match empty values.
     return (
-        spark.read.option("header", True).schema(MANIFEST_CSV_SCHEMA).csv(path)
+        spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("nullValue", "\x00")
+        .schema(MANIFEST_CSV_SCHEMA).csv(path)
         .withColumn("split", F.lit(split))
     )
 
 
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """``path`` under ``root``, ``modified`` and ``length`` of every file in the folder tree.
+
+    Each folder is listed by a task, level by level, so the driver sees no file.
+    Empty files and names that start with a dot or underscore count, too, which
+    Spark's own file sources leave out.
+    """
+    shared_root(spark)  # names the folder that checkpoints go to
+    base = _plain(root)
+
+    def look(batches):
+        import pyarrow as pa
+        from pyarrow import fs
+
+        for batch in batches:
+            for folder in batch.column("path").to_pylist():
+                store, at = fs.FileSystem.from_uri(f"{base}/{folder}".rstrip("/"))
+                found = store.get_file_info(fs.FileSelector(at))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([f"{folder}/{f.base_name}".lstrip("/") for f in found], pa.string()),
+                     pa.array([f.mtime_ns // 1000 for f in found], pa.int64()).cast(pa.timestamp("us", "UTC")),
+                     pa.array([f.size for f in found], pa.int64()),
+                     pa.array([f.type == fs.FileType.Directory for f in found], pa.bool_())],
+                    ["path", "modified", "length", "is_folder"])
+
+    folders, files = spark.createDataFrame([("",)], "path string"), []
+    while not folders.isEmpty():
+        level = folders.repartition("path").mapInArrow(look, "path string, modified timestamp, length bigint, is_folder boolean").checkpoint()
+        files.append(level.where(~F.col("is_folder")).drop("is_folder"))
+        folders = level.where("is_folder").select("path")
+    return reduce(DataFrame.unionByName, files)
+
+
 def scan_text_files(spark: SparkSession, root: str) -> DataFrame:
-    """One row per file under ``root`` (recursively), holding the whole file.
+    """One row per file under ``root``, as ``list_files`` finds them, with its whole ``text``.
 
-    The binary-file source reads every non-empty file whole; Spark's file
-    scans skip zero-length files, so those are taken from a metadata listing of
-    the file system and added with empty text.  The ``path`` column is relative
-    to ``root`` (``train_set/123.txt``) and the text is decoded as UTF-8
-    (malformed bytes become U+FFFD).
+    Files are dealt out over the tasks that read them.  The text is decoded as
+    UTF-8; malformed bytes become U+FFFD.  Store the result where several steps
+    read it.
     """
-    base = root.rstrip("/")
-    raw = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
-        .select(
-            F.col("path").alias("full_path"),
-            F.col("modificationTime").alias("modified"),
-            F.col("length").cast("bigint").alias("length"),
-            F.decode(F.col("content"), "UTF-8").alias("text"),
-        )
-    )
-    empty = spark.createDataFrame(_empty_files(spark, base), "full_path string, modified timestamp")
-    raw = raw.unionByName(empty.select(
-        "full_path", "modified", F.lit(0).cast("bigint").alias("length"), F.lit("").alias("text")))
-    # Keep the last two path segments: the folder and the file name.
-    rel = F.regexp_extract(F.col("full_path"), r"([^/]*/[^/]*)$", 1)
-    return raw.select(rel.alias("path"), "modified", "length", "text")
-
-
-def _empty_files(spark: SparkSession, root: str) -> list:
-    """``(path, modified)`` of every zero-length file under ``root`` (metadata only)."""
-    import datetime as dt
-
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = []
-    it = fs.listFiles(path, True)
-    while it.hasNext():
-        status = it.next()
-        if status.getLen() == 0:
-            stamp = dt.datetime.fromtimestamp(status.getModificationTime() / 1000.0, tz=dt.timezone.utc)
-            found.append((status.getPath().toString(), stamp))
-    return found
+    base = _plain(root)
+
+    def read(batches):
+        import pyarrow as pa
+        from pyarrow import fs
+
+        store, top = fs.FileSystem.from_uri(base)
+
+        def text(path: str) -> str:
+            with store.open_input_stream(f"{top}/{path}", compression=None) as file:
+                return file.read().decode("utf-8", "replace")
+
+        for batch in batches:
+            for at in range(0, batch.num_rows, 64):
+                part = batch.slice(at, 64)
+                yield part.append_column("text", pa.array([text(p) for p in part.column("path").to_pylist()], pa.string()))
+
+    return list_files(spark, root).repartition("path").mapInArrow(read, FILES_SCHEMA)
+
+
+def _plain(root: str) -> str:
+    """``root`` as pyarrow names it: Spark also writes local folders as ``file:/folder``."""
+    return re.sub("^file:/+", "/", root.rstrip("/"))

@@ -40,6 +40,30 @@ def test_text_files_and_manifest_csv(spark, scratch):
     assert reasons == [("missing_file", 3), ("unlisted_file", 9)]
 
 
+def test_files_that_spark_hides_are_read(spark, scratch):
+    # Made-up files: hidden, empty, malformed and in a folder of their own.
+    files = {"train_set/.DS_Store": b"x", "train_set/_old.txt": b"", "notes.tmp": b"\xff\r\n", "test_set/deep/er/1.txt": "é".encode(), "train_set/a b%20c.gz": b"plain"}
+    for name, raw in files.items():
+        path = os.path.join(scratch, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as f:
+            f.write(raw)
+        os.utime(path, ns=(1_600_000_000_123_456_000,) * 2)
+    os.makedirs(os.path.join(scratch, "empty_folder"))
+    for root in (scratch, f"file:{scratch}/"):
+        found = {r.path: r for r in tables.scan_text_files(spark, root).collect()}
+        assert {p: r.text for p, r in found.items()} == {p: raw.decode("utf-8", "replace") for p, raw in files.items()}
+        assert {r.length for r in found.values()} == {0, 1, 2, 3, 5} and {r.modified.microsecond for r in found.values()} == {123456}
+
+
+def test_lists_keep_odd_values(spark, scratch):
+    path = os.path.join(scratch, "train_set.csv")
+    with open(path, "w", newline="") as f:
+        f.write('pk_id,category,master_tree,file_type\n1," R,L","a ""b""\r\nc",\n2,"",,txt\n')
+    rows = sorted(map(tuple, tables.scan_manifest_csv(spark, path, "train").collect()))
+    assert rows == [(1, " R,L", 'a "b"\r\nc', None, "train"), (2, "", None, "txt", "train")]
+
+
 def _write_tables(folder, manifest, files):
     os.makedirs(folder, exist_ok=True)
     manifest.to_parquet(os.path.join(folder, "letter_manifest.parquet"), index=False)
