@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epistle.functions import text as tx
+from epistle.operators import class_phrases
 from epistle.operators import evaluate as ev
 from epistle.operators import features as feat
 from epistle.operators import profile as pf
@@ -267,6 +268,12 @@ def frequent_bigram_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LetterJob(spark, tables_dir).bigram_hits
 
 
+def mine_class_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases that set each class apart from all others."""
+    job = LetterJob(spark, tables_dir)
+    return class_phrases.mine_class_phrases(job.lower_tokens, job.store)
+
+
 def top_bigrams_by_class(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     return tm.top_bigrams_by_class(LetterJob(spark, tables_dir).bigram_freq, k)
 

@@ -11,8 +11,9 @@ from epistle.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes
 from epistle.plans.context import LetterJob
 from epistle.sources import corpus as cp
 from epistle.sources import tables
-from epistle.sources.store import Store
+from epistle.sources.store import Store, path_exists
 from epistle.streaming import letters as st
+from epistle.streaming.quarantine import quarantine_stream
 
 FILES_GLOB = "letter_files.parquet"
 
@@ -40,6 +41,13 @@ def incremental_letter_ingest(spark: SparkSession, tables_dir: str, folder: str
     return corpus.current().select(*cp.CORPUS_COLUMNS, "modified")
 
 
+def streaming_quarantine(spark: SparkSession, tables_dir: str, folder: str | None = None, glob: str = FILES_GLOB, store=None) -> DataFrame:
+    """Every manifest row and file that the corpus rejects so far, kept current as files arrive."""
+    job = _job(spark, tables_dir, folder, glob, store)
+    return quarantine_stream(_stream(job, folder, glob), job.manifest, job.store.path("stream", "rejects"),
+                             job.store.path("stream", "checkpoints", "rejects")).select(*cp.QUARANTINE_COLUMNS)
+
+
 def _features(paired: DataFrame) -> DataFrame:
     return paired.select("pk_id", "modified", "path", *feat.raw_feature_columns("text"))
 
@@ -55,14 +63,16 @@ def streaming_feature_extraction(spark: SparkSession, tables_dir: str, folder: s
 
 
 def _saved_scorer(job: LetterJob) -> tuple[str, str]:
-    """Fit the count vectorizer and naive Bayes on the batch corpus and save both."""
+    """Where the count vectorizer and naive Bayes lie; they are fitted on the batch corpus unless an earlier run did."""
+    vec_path, nb_path = job.store.path("models", "stream_vectorizer"), job.store.path("models", "stream_naive_bayes")
+    if all(path_exists(job.spark, f"{path}/meta/_SUCCESS") for path in (vec_path, nb_path)):
+        return vec_path, nb_path
     model, _ = job.vectorizer("count")
     vectors = job.vectors("count")
     letters = job.trainable.select("pk_id", "split", "category")
     train = job.train(letters)
     nb = fit_naive_bayes(vectors.join(train.select("pk_id"), "pk_id", "left_semi"), train,
                          model.vocab_size, 1.0, job.classes)
-    vec_path, nb_path = job.store.path("models", "stream_vectorizer"), job.store.path("models", "stream_naive_bayes")
     model.save(vec_path)
     nb.save(nb_path)
     return vec_path, nb_path

@@ -56,11 +56,12 @@ def newest_per_letter(deltas: DataFrame) -> DataFrame:
 
 
 class UpsertTable:
-    """A table kept as per-epoch deltas and read as the newest row per pk_id."""
+    """A table kept as per-epoch deltas and read as the newest row of each letter, as ``newest`` picks it."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, newest: Callable[[DataFrame], DataFrame] = newest_per_letter):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.newest = newest
 
     def write_delta(self, df: DataFrame, epoch: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/deltas/epoch={epoch}")
@@ -82,7 +83,7 @@ class UpsertTable:
                                        *[f"{self.path}/deltas/epoch={e}" for e in later])
 
     def current(self) -> DataFrame:
-        return newest_per_letter(self.deltas())
+        return self.newest(self.deltas())
 
     def fold(self, after: int = FOLD_AFTER) -> None:
         """Once there are ``after`` deltas, write the current rows as one table that later reads start from.
@@ -102,10 +103,10 @@ def file_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", files
     )
 
 
-def run_upsert_stream(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
+def run_upsert_stream(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
     """Consume everything available now, calling ``handle(batch, epoch)`` per micro-batch."""
     query = (
-        stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+        stream.writeStream.foreachBatch(handle).outputMode(mode).option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()
     )
     query.awaitTermination()

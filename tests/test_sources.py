@@ -167,3 +167,26 @@ def test_a_stopped_stream_goes_on_in_a_later_call(spark, scratch):
     batch, _ = cp.build_corpus(tables.read_manifest(spark, scratch), tables.read_files(spark, scratch))
     assert sorted(r.pk_id for r in found.collect()) == sorted(r.pk_id for r in batch.collect())
     assert len({name.rsplit("/", 2)[1] for name in found.inputFiles()}) == 2
+
+
+def test_streamed_rejects_equal_those_of_the_batch_build(spark, scratch):
+    """However arrivals are grouped, and also half-way: a missing file that comes and a file that is replaced change their rows."""
+    manifest, files = _made_up_tables()
+    files = pd.concat([files, files.iloc[[0, 4]]])
+    _write_tables(scratch, manifest, files)
+    listed = tables.read_manifest(spark, scratch)
+    for cuts in ([4, 11], [1, 2, 5, 6, 9, 11]):
+        arrivals = os.path.join(scratch, f"arrivals-{len(cuts)}")
+        os.makedirs(arrivals)
+        store = Store(spark, os.path.join(scratch, f"store-{len(cuts)}"))
+        for start, end in zip([0, *cuts], cuts):
+            _to_parquet(files.iloc[start:end], os.path.join(arrivals, f"part-{start}.parquet"))
+            found = streams.streaming_quarantine(spark, scratch, folder=arrivals, glob="*.parquet", store=store)
+            wanted = cp.find_rejects(listed, spark.createDataFrame(files.iloc[:end]))
+            assert sorted(map(str, found.collect())) == sorted(map(str, wanted.collect()))
+
+
+def test_streamed_rejects_of_given_tables(spark, data_dir):
+    odd = os.path.join(data_dir, "odd")
+    wanted = queries.corpus_quarantine(spark, odd)
+    assert sorted(map(str, streams.streaming_quarantine(spark, odd).collect())) == sorted(map(str, wanted.collect()))
