@@ -21,7 +21,7 @@ import json
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Above this many terms the model table is joined by shuffle rather than broadcast.
@@ -72,6 +72,37 @@ class NaiveBayesModel:
         return scored.select("pk_id", argmax_class(self.classes, [_class_col(c) for c in self.classes],
                                                    ties="first", digits=9).alias("prediction"))
 
+    def explain(self, vectors: DataFrame, letters: DataFrame, most: int = 10) -> DataFrame:
+        """The ``most`` terms of each letter that speak most for its predicted class and against the runner-up.
+
+        Rows have ``pk_id``, ``prediction``, ``runner_up``, ``margin`` (the difference of
+        their scores), ``rank``, ``term`` and ``contribution``.  Only contributions
+        above 0 are listed; a letter without any has one row of rank 0.  With a
+        single class there is no runner-up and nothing to explain.
+        """
+        cols = {c: _class_col(c) for c in self.classes}
+        ranking = F.array_sort(F.array(*[F.struct((-F.round(F.col(col), 9)).alias("minus"), F.lit(c).alias("class"), F.col(col).alias("score"))
+                                         for c, col in sorted(cols.items())]))
+        first, second = F.get("ranking", F.lit(0)), F.get("ranking", F.lit(1))
+        decided = self.scores(vectors, letters).select("pk_id", ranking.alias("ranking")).select(
+            "pk_id", first["class"].alias("prediction"), second["class"].alias("runner_up"),
+            F.greatest(F.round(first["score"] - second["score"], 6), F.when(second.isNotNull(), 0.0)).alias("margin"))
+        if len(self.classes) < 2:
+            decided = decided.withColumn("margin", F.lit(None).cast("double"))
+
+        def log_probability(of: str) -> Column:
+            """Up to the smoothing, which is the same for both classes."""
+            cases = [F.when(F.col(of) == c, F.coalesce(F.col(col), F.lit(0.0)) - self.log_denominator[c]) for c, col in cols.items()]
+            return F.coalesce(*cases)
+
+        gain = F.col("weight") * (log_probability("prediction") - log_probability("runner_up"))
+        terms = vectors.join(decided, "pk_id").join(self.term_weights, "term", "left").select("pk_id", "term", gain.alias("contribution"))
+        order = Window.partitionBy("pk_id").orderBy(F.round("contribution", 9).desc(), "term")
+        leading = (terms.where(F.round("contribution", 9) > 0).withColumn("rank", F.row_number().over(order).cast("int"))
+                   .where(F.col("rank") <= most))
+        return decided.join(leading, "pk_id", "left").select(
+            "pk_id", "prediction", "runner_up", "margin", F.coalesce("rank", F.lit(0)).alias("rank"), "term", "contribution")
+
     def save(self, path: str) -> None:
         meta = {
             "classes": self.classes, "log_prior": self.log_prior, "log_denominator": self.log_denominator,
@@ -126,3 +157,47 @@ def fit_naive_bayes(train_vectors: DataFrame, train_letters: DataFrame, vocab_si
     log_prior = {c: math.log(class_counts.get(c, 0) / n_train) if class_counts.get(c) else float("-inf") for c in classes}
     log_den = {c: math.log(class_tot.get(c, 0.0) + smoothing * vocab_size) for c in classes}
     return NaiveBayesModel(list(classes), log_prior, log_den, smoothing, vocab_size, pivoted, n_terms)
+
+
+def cross_validate(vectors: DataFrame, letters: DataFrame, vocab_size: int, smoothings: list[float], folds: int) -> DataFrame:
+    """``smoothing``, ``fold`` and ``accuracy`` of models that are fitted on all other folds.
+
+    ``letters`` has ``pk_id``, ``category`` and ``fold``; ``vectors`` has ``pk_id``,
+    ``term`` and ``weight``.  The weights are summed once by term, class and fold.
+    What a model has learned is the sum over its folds, so all folds and
+    smoothings share one pass over the letters.  A class without fitted letters
+    is not predicted; folds without letters have no row.
+    """
+    spark = letters.sparkSession
+    sizes = {(r.category, r.fold): r["n"] for r in letters.groupBy("category", "fold").agg(F.count("*").alias("n")).collect()}
+    classes = sorted({c for c, _ in sizes})
+    labelled = vectors.join(letters, "pk_id")
+    sums = labelled.groupBy("term", "fold").agg(*[F.sum(F.when(F.col("category") == c, F.col("weight"))).alias(_class_col(c)) for c in classes])
+    learned = sums.select("term", F.explode(F.filter(F.sequence(F.lit(0), F.lit(folds - 1)), lambda f: f != F.col("fold"))).alias("fold"),
+                          *[_class_col(c) for c in classes])
+    learned = learned.groupBy("term", "fold").agg(*[F.coalesce(F.sum(_class_col(c)), F.lit(0.0)).alias(_class_col(c)) for c in classes]).persist()
+    totals = {r.fold: r for r in learned.groupBy("fold").agg(*[F.sum(_class_col(c)).alias(_class_col(c)) for c in classes]).collect()}
+
+    # A handful of numbers for each fold and class.
+    constants = []
+    for fold in range(folds):
+        fitted = {c: sum(n for (of, f), n in sizes.items() if of == c and f != fold) for c in classes}
+        prior = [math.log(fitted[c] / sum(fitted.values())) if fitted[c] else float("-inf") for c in classes]
+        total = [float(totals[fold][_class_col(c)]) if fold in totals else 0.0 for c in classes]
+        constants.append((fold, prior, [[math.log(t + a * vocab_size) if t or vocab_size else 0.0 for t in total] for a in smoothings]))
+    constants = spark.createDataFrame(constants, "fold int, prior array<double>, denominator array<array<double>>")
+
+    # A term that no other fold has is missing from ``learned`` and counts as 0.
+    terms = labelled.select("pk_id", "fold", "term", "weight").join(learned, ["term", "fold"], "left")
+    log_sum = lambda c, a: F.sum(F.col("weight") * F.log(F.coalesce(F.col(_class_col(c)), F.lit(0.0)) + a))
+    per_letter = terms.groupBy("pk_id").agg(F.sum("weight").alias("x"), *[log_sum(c, a).alias(f"s{j}_{i}")
+                                                                         for j, a in enumerate(smoothings) for i, c in enumerate(classes)])
+    scored = letters.join(per_letter, "pk_id", "left").join(F.broadcast(constants), "fold")
+    for j in range(len(smoothings)):
+        for i in range(len(classes)):
+            scored = scored.withColumn(f"s{j}_{i}", F.col("prior")[i] + F.coalesce(f"s{j}_{i}", F.lit(0.0))
+                                       - F.coalesce("x", F.lit(0.0)) * F.col("denominator")[j][i])
+    right = [F.struct(F.lit(float(a)).alias("smoothing"), (argmax_class(classes, [f"s{j}_{i}" for i in range(len(classes))], digits=9)
+                                                           == F.col("category")).cast("double").alias("right")) for j, a in enumerate(smoothings)]
+    return (scored.select("fold", F.explode(F.array(*right)).alias("point")).groupBy("point.smoothing", "fold")
+            .agg(F.avg("point.right").alias("accuracy")))

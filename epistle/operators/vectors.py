@@ -174,10 +174,12 @@ def fit_vectorizer(docs: DataFrame, params: VectorizerParams, text_col: str = "t
     """
     if counts is None:
         counts = letter_term_counts(docs, params, text_col)
-    n_docs = docs.count()
-    totals = counts.groupBy("term").agg(
-        F.sum("count").alias("total"), F.count("*").alias("df")
-    )
+    totals = counts.groupBy("term").agg(F.sum("count").alias("total"), F.count("*").alias("df"))
+    return choose_vocabulary(totals, params, docs.count())
+
+
+def choose_vocabulary(totals: DataFrame, params: VectorizerParams, n_docs: int) -> TermVectorizerModel:
+    """The fitted vectorizer for the ``total`` count and letters ``df`` of each ``term`` in ``n_docs`` letters."""
     if params.max_features is not None:
         totals = totals.orderBy(F.col("total").desc(), F.col("term").asc()).limit(params.max_features)
     idf = F.log(F.lit(float(1 + n_docs)) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)
