@@ -11,15 +11,16 @@ from epistle.llm.shared import read_table, stored
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    rows = docs.select(F.struct(*docs.columns).alias("document"), "text")
-    return quality.judge(rows).where("kept").select("document.*")
+    """Documents that pass the quality rules; a table without languages is held to the rules for all of them."""
+    lang = "lang" if "lang" in docs.columns else None
+    rows = docs.select(F.struct(*docs.columns).alias("document"), "text", *[lang] * bool(lang))
+    return quality.judge(rows, lang=lang).where("kept").select("document.*")
 
 
 def drop_equal_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group with the same text."""
+    """One document of each group with the same text; a row that was delivered twice stays once."""
     kept = exact_dedup.group_equal_texts(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def drop_similar_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -29,8 +30,9 @@ def drop_similar_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Each document as often as the target shares of the domains ask for."""
-    uses = mixing.mix(docs, labelled_domains(spark, tables_dir), DOMAIN_TARGETS).where("copies > 0")
+    """Each document as often as the target shares of the domains ask for; rows with one id are used alike."""
+    uses = mixing.mix(docs, labelled_domains(spark, tables_dir), DOMAIN_TARGETS)
+    uses = uses.groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
     uses = uses.select("doc_id", F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("_use"))
     return docs.join(uses, "doc_id").select(*docs.columns)
 

@@ -12,8 +12,8 @@ from epistle.llm.shared import read_table, stored
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts and verdict of every document."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return quality.judge(docs).select(
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    return quality.judge(docs, lang="lang").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "broken_rules")
 
@@ -78,7 +78,7 @@ def similar_texts_by_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without the passages that occur more than once in the corpus."""
-    return repeated_passages.remove_repeated_passages(read_table(spark, tables_dir, "documents")).drop("kept_text")
+    return repeated_passages.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
 
 
 def collocations(spark: SparkSession, tables_dir: str, most: int = 2000) -> DataFrame:

@@ -132,7 +132,10 @@ def copies(rate: Column, doc_id: Column) -> Column:
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], most: float = MOST_USES) -> DataFrame:
-    """``doc_id``, ``n_words``, ``chances``, ``rate`` and ``copies`` of every row of ``docs``."""
+    """``doc_id``, ``n_words``, ``chances``, ``rate`` and ``copies`` of every row of ``docs``; an empty table gives none."""
+    if docs.isEmpty():
+        return docs.select("doc_id", F.lit(0).cast("bigint").alias("n_words"), F.array().cast("array<double>").alias("chances"),
+                           F.lit(1.0).alias("rate"), F.lit(1).alias("copies"))
     model = train_domains(docs, labelled)
     chances = stored(domain_chances(docs, model), "domain-chances")
     return fit_rates(chances, domains(model), targets, most).withColumn("copies", copies(F.col("rate"), F.col("doc_id")))

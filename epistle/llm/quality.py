@@ -16,7 +16,7 @@ from epistle.llm.shared import WHITE_SPACE, let
 
 WINDOW = 8  # words in a window whose repetition counts; a power of two
 
-# Frequent function words of English, German, French and Spanish.
+# Frequent function words of the languages below.
 STOP_WORDS = (
     "the of and to in is that for it on with as are this by from be at an not "
     "der die das und ist nicht ein eine mit auf für von zu den sich im dem als auch "
@@ -24,24 +24,32 @@ STOP_WORDS = (
     "el los las de y en es por con una para se del al lo su no"
 ).split()
 
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
+
 
 @dataclass(frozen=True)
 class Rule:
-    """A ratio and the range in which a document passes; an open end is None."""
+    """A ratio and the range in which a document passes; an open end is None.
+
+    A rule with ``languages`` says nothing about texts in others.
+    """
 
     name: str
     part: str
     whole: str
     least: float | None = None
     most: float | None = None
+    languages: tuple[str, ...] = ()
 
-    def broken(self) -> Column:
+    def broken(self, lang: str | None = None) -> Column:
         ratio = F.col(self.part) / F.greatest(F.col(self.whole), F.lit(1))
         out = F.lit(False)
         if self.least is not None:
             out = out | (ratio < self.least)
         if self.most is not None:
             out = out | (ratio > self.most)
+        if self.languages and lang is not None:
+            out = out & F.coalesce(F.col(lang).isin(*self.languages), F.lit(False))
         return out
 
 
@@ -49,7 +57,7 @@ RULES = (
     Rule("word_length", "word_chars", "n_words", least=2, most=15),
     Rule("symbols_per_word", "n_symbols", "n_words", most=0.2),
     Rule("shouts_per_word", "n_shouts", "n_words", most=0.5),
-    Rule("stop_words", "n_stop_words", "n_words", least=0.05),
+    Rule("stop_words", "n_stop_words", "n_words", least=0.05, languages=STOP_WORD_LANGUAGES),
     Rule("duplicate_lines", "n_dup_lines", "n_lines", most=0.5),
     Rule("cut_off_lines", "n_cut_lines", "n_lines", most=0.5),
 )
@@ -108,17 +116,20 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def judge(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES,
-          min_words: int = 20, max_repeat_percent: int = 30) -> DataFrame:
+          min_words: int = 20, max_repeat_percent: int = 30, lang: str | None = None) -> DataFrame:
     """Add the counts, ``base_failed``, ``kept`` and ``broken_rules`` to every row of ``docs``.
 
     A document fails the base when it has fewer than ``min_words`` words or more
     than ``max_repeat_percent`` of them in repeated windows.  It is kept when it
     passes the base and every rule.  Null and empty texts have no words, so they
-    fail.  Columns of ``docs`` that bear the name of a result are replaced.
+    fail.  ``lang`` names the column with the language of a text: rules made for
+    some languages then spare all others, and texts whose language is null.
+    Without it every rule holds for every text.  Columns of ``docs`` that bear
+    the name of a result are replaced.
     """
     failed = (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    broken = F.array_compact(F.array(*[F.when(r.broken(), F.lit(r.name)) for r in rules]).cast("array<string>"))
+    broken = F.array_compact(F.array(*[F.when(r.broken(lang), F.lit(r.name)) for r in rules]).cast("array<string>"))
     return (measure(docs, text)
             .withColumns({"base_failed": failed, "broken_rules": broken})
             .withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0)))

@@ -31,12 +31,10 @@ def canonical_url(url: Column) -> Column:
 
 
 def _lower_names(headers: Column) -> Column:
-    """The headers with lower-case names; of names that differ in case alone, the last in order stays."""
-    entries = F.transform(F.array_sort(F.map_entries(headers)), lambda e: F.struct(
-        F.lower(e["key"]).alias("key"), e["value"].alias("value")))
-    return F.map_from_entries(F.filter(entries, lambda e: ~F.exists(
-        F.filter(entries, lambda o: o["key"] == e["key"]), lambda o: F.coalesce(o["value"], F.lit("")) >
-        F.coalesce(e["value"], F.lit("")))))
+    """The headers with lower-case names; of names that differ in case alone, the greatest value stays."""
+    entries = F.array_sort(F.transform(F.map_entries(headers), lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value"))))
+    last = lambda e, i: F.coalesce(F.get(entries, i + 1)["key"] != e["key"], F.lit(True))
+    return F.map_from_entries(F.filter(entries, last))
 
 
 def resolve_revisits(captures: DataFrame) -> DataFrame:

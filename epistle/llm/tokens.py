@@ -3,7 +3,7 @@
 A byte-level vocabulary splits a text before every single space or line break
 that stands between two other characters, whatever surrounds it.  The pieces
 between those places are therefore encoded on their own and remembered.  Texts
-with any other white space go through the tokenizer whole.
+with any other white space or a special token of the tokenizer go through the tokenizer whole.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.letters = _byte_letters()
         [self.line_break] = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self._forget()
@@ -114,6 +114,8 @@ class TextEncoder:
         texts = pc.fill_null(texts.cast(pa.large_string()), "").cast(pa.string())
         empty = pc.equal(texts, "").to_numpy(zero_copy_only=False)
         odd = pc.match_substring_regex(texts, _ODD_SPACE).to_numpy(zero_copy_only=False) & ~empty
+        for token in self.special:
+            odd |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
         plain = ~odd & ~empty
         counts, parts = np.zeros(len(texts), np.int64), {}
         if odd.any():

@@ -35,3 +35,10 @@ def test_rules_name_what_they_reject(spark):
 
 def test_no_rows_give_no_rows(no_docs):
     assert quality.judge(no_docs).count() == 0
+
+
+def test_no_language_is_rejected_for_lack_of_a_word_list(spark):
+    russian = " ".join(["лодка идёт по реке"] * 2 + [f"слово{i}" for i in range(25)])
+    rows = [(lang, russian) for lang in ("ru", "en", None)]
+    found = quality.judge(spark.createDataFrame(rows, "lang string, text string"), lang="lang").collect()
+    assert {r.lang: r.broken_rules for r in found} == {"ru": [], None: [], "en": ["stop_words"]}

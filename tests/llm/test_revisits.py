@@ -27,12 +27,14 @@ def test_revisits_take_the_latest_earlier_response(spark):
         (6, "http://e.org/b", at(4), 304, {"etag": "y"}, ""),
         (7, None, at(4), 304, None, ""), (8, "http://e.org/a", None, 304, {}, ""), (9, "http://e.org/a", at(5), 304, None, ""),
         (10, "http://e.org/a", at(4), 404, {"etag": "z"}, ""),
+        (11, "http://e.org/c", at(1), 200, {"ETag": "x", "etag": "x", "Vary": None, "vary": "a"}, ""),
+        (12, "http://e.org/c", at(2), 304, {"ETAG": "x", "Etag": "w"}, ""),
     ]
     found = {r.record_id: (r.response_id, r.outcome, r.headers) for r in resolve_revisits(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert found == {
         3: (1, "resolved", {"etag": "x", "content-type": "text/html", "date": "2"}), 4: (1, "changed", None),
         5: (2, "resolved", {"etag": "y", "last-modified": "m"}), 6: (None, "no response", None), 7: (None, "no response", None),
-        8: (None, "no response", None), 9: (2, "unchecked", {"etag": "y", "last-modified": "m"})}
+        8: (None, "no response", None), 12: (11, "resolved", {"etag": "x", "vary": "a"}), 9: (2, "unchecked", {"etag": "y", "last-modified": "m"})}
 
 
 def test_an_address_with_most_captures_spans_parts(spark):

@@ -3,6 +3,7 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from epistle.llm import packing, token_files, tokens
 from epistle.llm.entropy_coding import Decoder, Table, encode_block
@@ -12,7 +13,7 @@ pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs
 
 
 def ids_of(rows):
-    coder = tokens.encoder(tokens.tokenizer_path()).tokenizer
+    coder = Tokenizer.from_file(tokens.tokenizer_path())
     return [(i, [*coder.encode(t or "", add_special_tokens=False).ids, 0]) for i, t in sorted(rows, key=lambda r: r[0])]
 
 
@@ -43,6 +44,12 @@ def test_no_documents_give_no_tokens(no_docs):
     assert packing.pack(packing.count_tokens(no_docs, tokens.tokenizer_path())).count() == 0
 
 
+def test_special_tokens_inside_texts(spark):
+    rows = [(1, "one <|endoftext|> two"), (2, "<|endoftext|>"), (3, "one <|endoftext| > two"), (4, "x<|endoftext|><|endoftext|>")]
+    found = packing.count_tokens(spark.createDataFrame(rows, "doc_id bigint, text string"), tokens.tokenizer_path()).collect()
+    assert sorted(map(tuple, found)) == [(i, len(ids)) for i, ids in ids_of(rows)] and dict(found)[1] == 5
+
+
 def test_token_counts(docs, rows):
     found = packing.count_tokens(docs, tokens.tokenizer_path()).collect()
     assert sorted(map(tuple, found)) == [(i, len(ids)) for i, ids in ids_of(rows)]
