@@ -34,6 +34,7 @@ COUNTERS = 1 << 20  # counters of shingle frequency, shared by hash
 COUNTER_BLOCK = 1 << 16
 HUB_ROUNDS = 2
 RANGES = 64  # ranges of hash values in which two sets are first compared
+CHUNK = 2 << 20  # bytes of text whose shingles are made at a time; sorting them takes some forty times as much
 
 _COUNTS = "block int, counts binary"
 _PREFIX = "doc_id bigint, n_shingles bigint, set_key string, group_key bigint, prefix array<bigint>"
@@ -48,7 +49,7 @@ def shingle_frequencies(docs: DataFrame, words: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            for piece in chunks(batch, "text"):
+            for piece in chunks(batch, "text", CHUNK):
                 counts += np.bincount(_counter(np.concatenate(shingle_sets(piece.column("text"), words))), minlength=COUNTERS)
         yield from blocks(enumerate(counts.reshape(-1, COUNTER_BLOCK)))
 
@@ -82,7 +83,7 @@ def _prefixes(docs: DataFrame, frequency: np.ndarray, words: int, percent: int)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in chunks(batch, "text"):
+            for piece in chunks(batch, "text", CHUNK):
                 rows = []
                 for doc_id, found in zip(piece.column("doc_id").to_pylist(), shingle_sets(piece.column("text"), words), strict=True):
                     if not len(found):
@@ -117,7 +118,7 @@ def _shingle_table(docs: DataFrame, words: int) -> DataFrame:
     """``doc_id``, the whole set as hashes of 48 bits, and how many of them lie in each range."""
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in chunks(batch, "text"):
+            for piece in chunks(batch, "text", CHUNK):
                 sets = shingle_sets(piece.column("text"), words)
                 ranges = [np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=RANGES).astype("<u4").tobytes() for s in sets]
                 yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array([_packed(s) for s in sets], pa.binary()),
