@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,20 +89,32 @@ def _segments(docs: DataFrame, length: int) -> DataFrame:
     return with_package(docs).mapInArrow(cut, _SEGMENT)
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as compressed bytes: whole texts are most of what the joins move."""
+    coder = zstandard.ZstdCompressor(level=1)
+    for batch in batches:
+        packed = [coder.compress(t.as_buffer()) if t.is_valid else None for t in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("version"), pa.array(packed, pa.binary())],
+                                         ["doc_id", "version", "packed"])
+
+
+def _unpacked(packed: pa.Array) -> Iterator[bytes]:
+    coder = zstandard.ZstdDecompressor()
+    return (coder.decompress(p.as_buffer()) if p.is_valid else b"" for p in packed)
+
+
 def _texts_of(kinds: DataFrame, docs: DataFrame) -> DataFrame:
-    """The text of one example of each kind of segment."""
+    """The text of one example of each kind of segment; ``docs`` are packed."""
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(batch.num_rows):
-                raw = batch.column("text")[at].as_buffer().to_pybytes()
-                wanted = batch.column("wanted")[at].as_py()
+            for raw, wanted in zip(_unpacked(batch.column("packed")), batch.column("wanted"), strict=True):
                 yield pa.RecordBatch.from_pylist(
-                    [{"anchor": w["anchor"], "digest": w["digest"], "n": w["n"], "raw": raw[w["start"]:w["end"]]} for w in wanted],
+                    [{"anchor": w["anchor"], "digest": w["digest"], "n": w["n"], "raw": raw[w["start"]:w["end"]]} for w in wanted.as_py()],
                     pa.schema([("anchor", pa.int64()), ("digest", pa.binary()), ("n", pa.int64()), ("raw", pa.binary())]))
 
     wanted = kinds.groupBy("example.doc_id", "example.version").agg(F.collect_list(F.struct(
         "anchor", "digest", "n", "example.start", "example.end")).alias("wanted"))
-    return docs.join(wanted, ["doc_id", "version"]).select("text", "wanted").mapInArrow(
+    return docs.join(wanted, ["doc_id", "version"]).select("packed", "wanted").mapInArrow(
         take, "anchor bigint, digest binary, n bigint, raw binary")
 
 
@@ -163,6 +175,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
         raise ValueError(f"passages must have {GRAM} bytes at least")
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
     segments = stored(_segments(docs, length), "segments")
+    packed = docs.mapInArrow(_pack, f"{_DOC}, packed binary")
     kinds = segments.groupBy("anchor", "digest").agg(
         F.count("*").alias("n"), F.max("places").alias("places"),
         F.min(F.struct("doc_id", "version", "start", "end")).alias("example"))
@@ -173,21 +186,21 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
     single = F.col("n_kinds") == 1
     whole = met.where(single & (F.col("n") > 1)).select("anchor", "digest", F.array(F.struct(
         F.lit(0).alias("from"), (F.col("example.end") - F.col("example.start")).alias("to"))).alias("spans"))
-    searched = _search(_texts_of(met.where(~(single & (F.col("n") > 1))), docs), length)
+    searched = _search(_texts_of(met.where(~(single & (F.col("n") > 1))), packed), length)
     spans = stored(whole.unionByName(searched).where(F.size("spans") > 0), "passage-spans")
     removed = (segments.join(spans, ["anchor", "digest"])
                .select("doc_id", "version", F.explode(F.transform("spans", lambda s: F.struct(
                    (s["from"] + F.col("start")).alias("from"), (s["to"] + F.col("start")).alias("to")))).alias("span"))
                .groupBy("doc_id", "version").agg(F.collect_set("span").alias("spans")))
-    return docs.join(removed, ["doc_id", "version"], "left").select("doc_id", "text", "spans").mapInArrow(
+    return packed.join(removed, ["doc_id", "version"], "left").select("doc_id", "packed", "spans").mapInArrow(
         _without_spans, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept_text binary")
 
 
 def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for text, spans in zip(pc.fill_null(batch.column("text"), ""), batch.column("spans"), strict=True):
-            raw, merged = text.as_buffer().to_pybytes(), []
+        for raw, spans in zip(_unpacked(batch.column("packed")), batch.column("spans"), strict=True):
+            merged = []
             for start, end in sorted((s["from"], s["to"]) for s in spans.as_py() or []):
                 if merged and start <= merged[-1][1]:
                     merged[-1][1] = max(merged[-1][1], end)
