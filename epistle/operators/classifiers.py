@@ -70,9 +70,10 @@ def random_forest(seed: int = 7, trees: int = 100, depth: int = 30) -> RandomFor
                                   bootstrap=True, seed=seed, minInstancesPerNode=1, maxBins=32)
 
 
-def boosted_trees(seed: int = 7, rounds: int = 20, depth: int = 5, parallelism: int = 4) -> OneVsRest:
-    """Gradient-boosted trees, one booster per class."""
-    gbt = GBTClassifier(maxIter=rounds, maxDepth=depth, seed=seed)
+def boosted_trees(seed: int = 7, rounds: int = 20, depth: int = 5, parallelism: int = 4, learning_rate: float = 0.1,
+                  subsample: float = 1.0) -> OneVsRest:
+    """Gradient-boosted trees, one booster per class; ``subsample`` is the share of letters drawn for each round."""
+    gbt = GBTClassifier(maxIter=rounds, maxDepth=depth, seed=seed, stepSize=learning_rate, subsamplingRate=subsample)
     return OneVsRest(classifier=gbt, parallelism=parallelism)
 
 

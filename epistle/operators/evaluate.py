@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -76,6 +76,37 @@ def classification_report(predictions: DataFrame) -> DataFrame:
     return rows.select("label", "precision", "recall", "f1", "support").unionByName(summary)
 
 
+def error_cube(predictions: DataFrame, dimensions: list[str], within: str) -> DataFrame:
+    """Letters, errors and the commonest wrong prediction for every subset of ``dimensions``, within each ``within``.
+
+    ``grouped_by`` names the columns of the subset; the others are null.  Letters are
+    first counted by all dimensions and the prediction, so the subtotals read counts.
+    """
+    wrong = F.count_if(F.col("category") != F.col("prediction"))
+    counts = predictions.groupBy(within, *dimensions, "prediction").agg(F.count("*").alias("n"), wrong.alias("wrong"))
+    subsets = [[d for i, d in enumerate(dimensions) if bits >> i & 1] for bits in range(1 << len(dimensions))]
+    levels = F.explode(F.array(*[F.struct(
+        F.lit(",".join(subset)).alias("grouped_by"),
+        *[(F.col(d) if d in subset else F.lit(None).cast("string")).alias(d) for d in dimensions]) for subset in subsets])).alias("level")
+    keys = [within, "grouped_by", *dimensions]
+    totals = counts.select(within, "prediction", "n", "wrong", levels).select(within, "level.*", "prediction", "n", "wrong").groupBy(*keys, "prediction").agg(
+        F.sum("n").alias("n"), F.sum("wrong").alias("wrong"))
+    mistake = F.min(F.when(F.col("wrong") > 0, F.struct((-F.col("wrong")).alias("minus"), "prediction")))
+    return totals.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("wrong").alias("errors"), mistake["prediction"].alias("main_mistake")).select(
+        *keys, "n", "errors", (F.col("errors") / F.col("n")).alias("error_rate"), "main_mistake")
+
+
+def r_squared(actual: Column, predicted: Column) -> Column:
+    """An aggregate: 1 - squared errors / squared deviations from the mean of ``actual``.
+
+    Without deviations it is 1 if all predictions are right and 0 otherwise; fewer than two rows give null.
+    """
+    errors, spread = F.sum((actual - predicted) ** 2), F.sum(actual * actual) - F.sum(actual) ** 2 / F.count(actual)
+    constant = F.min(actual) == F.max(actual)
+    score = F.when(constant, (errors == 0).cast("double")).otherwise(1 - errors / F.when(~constant, spread))
+    return F.when(F.count(actual) > 1, score)
+
+
 def holdout_hash(seed_col, pk_col):
     """First 8 hex digits of md5('<seed>:<pk_id>') as an unsigned integer."""
     digest = F.md5(F.concat(seed_col.cast("string"), F.lit(":"), pk_col.cast("string")))

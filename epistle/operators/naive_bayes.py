@@ -72,13 +72,10 @@ class NaiveBayesModel:
         return scored.select("pk_id", argmax_class(self.classes, [_class_col(c) for c in self.classes],
                                                    ties="first", digits=9).alias("prediction"))
 
-    def explain(self, vectors: DataFrame, letters: DataFrame, most: int = 10) -> DataFrame:
-        """The ``most`` terms of each letter that speak most for its predicted class and against the runner-up.
+    def decide(self, vectors: DataFrame, letters: DataFrame) -> DataFrame:
+        """``pk_id``, ``prediction``, ``runner_up`` and ``margin``, the difference of their scores to 6 decimals.
 
-        Rows have ``pk_id``, ``prediction``, ``runner_up``, ``margin`` (the difference of
-        their scores), ``rank``, ``term`` and ``contribution``.  Only contributions
-        above 0 are listed; a letter without any has one row of rank 0.  With a
-        single class there is no runner-up and nothing to explain.
+        With a single class there is no runner-up and the margin is null.
         """
         cols = {c: _class_col(c) for c in self.classes}
         ranking = F.array_sort(F.array(*[F.struct((-F.round(F.col(col), 9)).alias("minus"), F.lit(c).alias("class"), F.col(col).alias("score"))
@@ -89,6 +86,17 @@ class NaiveBayesModel:
             F.greatest(F.round(first["score"] - second["score"], 6), F.when(second.isNotNull(), 0.0)).alias("margin"))
         if len(self.classes) < 2:
             decided = decided.withColumn("margin", F.lit(None).cast("double"))
+        return decided
+
+    def explain(self, vectors: DataFrame, letters: DataFrame, most: int = 10) -> DataFrame:
+        """The ``most`` terms of each letter that speak most for its predicted class and against the runner-up.
+
+        Rows have the columns of ``decide`` and ``rank``, ``term`` and ``contribution``.
+        Only contributions above 0 are listed; a letter without any has one row of
+        rank 0.  With a single class there is nothing to explain.
+        """
+        cols = {c: _class_col(c) for c in self.classes}
+        decided = self.decide(vectors, letters)
 
         def log_probability(of: str) -> Column:
             """Up to the smoothing, which is the same for both classes."""
@@ -135,10 +143,11 @@ def argmax_class(classes: list[str], score_cols: list[str], ties: str = "first",
 
 
 def fit_naive_bayes(train_vectors: DataFrame, train_letters: DataFrame, vocab_size: int,
-                    smoothing: float = 1.0, classes: list[str] | None = None) -> NaiveBayesModel:
+                    smoothing: float = 1.0, classes: list[str] | None = None, fit_prior: bool = True) -> NaiveBayesModel:
     """Fit on ``train_vectors (pk_id, term, weight)`` and ``train_letters (pk_id, category)``.
 
-    ``vocab_size`` is V, the size of the feature set's vocabulary.
+    ``vocab_size`` is V, the size of the feature set's vocabulary.  Without
+    ``fit_prior`` all classes are equally likely beforehand.
     """
     letters = train_letters.select("pk_id", "category")
     class_counts = {r.category: r["n"] for r in letters.groupBy("category").agg(F.count("*").alias("n")).collect()}
@@ -155,22 +164,26 @@ def fit_naive_bayes(train_vectors: DataFrame, train_letters: DataFrame, vocab_si
     ]).persist()
     n_terms = pivoted.count()
     log_prior = {c: math.log(class_counts.get(c, 0) / n_train) if class_counts.get(c) else float("-inf") for c in classes}
+    if not fit_prior:
+        log_prior = dict.fromkeys(classes, -math.log(len(classes)))
     log_den = {c: math.log(class_tot.get(c, 0.0) + smoothing * vocab_size) for c in classes}
     return NaiveBayesModel(list(classes), log_prior, log_den, smoothing, vocab_size, pivoted, n_terms)
 
 
-def cross_validate(vectors: DataFrame, letters: DataFrame, vocab_size: int, smoothings: list[float], folds: int) -> DataFrame:
-    """``smoothing``, ``fold`` and ``accuracy`` of models that are fitted on all other folds.
+def held_out_scores(vectors: DataFrame, letters: DataFrame, vocab_size: int, smoothings: list[float], folds: int) -> tuple[DataFrame, list[str]]:
+    """Score every letter by models that are fitted on all other folds; return the rows and the sorted classes.
 
     ``letters`` has ``pk_id``, ``category`` and ``fold``; ``vectors`` has ``pk_id``,
-    ``term`` and ``weight``.  The weights are summed once by term, class and fold.
-    What a model has learned is the sum over its folds, so all folds and
-    smoothings share one pass over the letters.  A class without fitted letters
-    is not predicted; folds without letters have no row.
+    ``term`` and ``weight``.  Column ``s<j>_<i>`` is the score of class i under
+    smoothing j, minus infinity for a class without fitted letters.  The weights
+    are summed once by term, class and fold.  What a model has learned is the sum
+    over its folds, so all folds and smoothings share one pass over the letters.
     """
     spark = letters.sparkSession
     sizes = {(r.category, r.fold): r["n"] for r in letters.groupBy("category", "fold").agg(F.count("*").alias("n")).collect()}
     classes = sorted({c for c, _ in sizes})
+    if not classes:
+        return letters, classes
     labelled = vectors.join(letters, "pk_id")
     sums = labelled.groupBy("term", "fold").agg(*[F.sum(F.when(F.col("category") == c, F.col("weight"))).alias(_class_col(c)) for c in classes])
     learned = sums.select("term", F.explode(F.filter(F.sequence(F.lit(0), F.lit(folds - 1)), lambda f: f != F.col("fold"))).alias("fold"),
@@ -197,6 +210,17 @@ def cross_validate(vectors: DataFrame, letters: DataFrame, vocab_size: int, smoo
         for i in range(len(classes)):
             scored = scored.withColumn(f"s{j}_{i}", F.col("prior")[i] + F.coalesce(f"s{j}_{i}", F.lit(0.0))
                                        - F.coalesce("x", F.lit(0.0)) * F.col("denominator")[j][i])
+    return scored, classes
+
+
+def cross_validate(vectors: DataFrame, letters: DataFrame, vocab_size: int, smoothings: list[float], folds: int) -> DataFrame:
+    """``smoothing``, ``fold`` and ``accuracy`` of models that are fitted on all other folds.
+
+    A class without fitted letters is not predicted; folds without letters have no row.
+    """
+    scored, classes = held_out_scores(vectors, letters, vocab_size, smoothings, folds)
+    if not classes:
+        return letters.sparkSession.createDataFrame([], "smoothing double, fold int, accuracy double")
     right = [F.struct(F.lit(float(a)).alias("smoothing"), (argmax_class(classes, [f"s{j}_{i}" for i in range(len(classes))], digits=9)
                                                            == F.col("category")).cast("double").alias("right")) for j, a in enumerate(smoothings)]
     return (scored.select("fold", F.explode(F.array(*right)).alias("point")).groupBy("point.smoothing", "fold")

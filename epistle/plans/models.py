@@ -7,7 +7,7 @@ from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import PCA, Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epistle.functions import text as tx
@@ -333,16 +333,19 @@ def project_2d(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.transform(data).select("pk_id", "split", "category", xy[0].alias("x"), xy[1].alias("y"))
 
 
-def learning_curve(spark: SparkSession, tables_dir: str, repeats: int = 5, sizes: int = 9) -> DataFrame:
-    """Train and hold-out accuracy of the random forest as the training set grows."""
+def _learning_curve(spark: SparkSession, tables_dir: str, score: Column, repeats: int, sizes: int) -> DataFrame:
+    """``score`` of a random forest on its own letters and on held-out ones as the training set grows.
+
+    ``score`` aggregates the columns ``label`` and ``prediction``, both class numbers.
+    """
     import numpy as np
 
     job = LetterJob(spark, tables_dir)
     data = letter_vectors(job, "tfidf").persist()
     splits = ev.holdout_splits(job.train(job.trainable).select("pk_id"), repeats).persist()
-    m = min(r["n"] for r in splits.where(F.col("role") == "fit").groupBy("seed").agg(F.count("*").alias("n")).collect())
-    points = sorted({int(v) for v in np.rint(np.linspace(1, max(m - 1, 1), sizes))})
-    labelled = clf.with_labels(data, job.classes)
+    m = min((r["n"] for r in splits.where(F.col("role") == "fit").groupBy("seed").agg(F.count("*").alias("n")).collect()), default=0)
+    points = sorted({int(v) for v in np.rint(np.linspace(1, max(m - 1, 1), sizes))}) if m else []
+    labelled = clf.with_labels(data, job.classes) if m else data
 
     def run(seed: int, size: int):
         def fit():
@@ -350,10 +353,8 @@ def learning_curve(spark: SparkSession, tables_dir: str, repeats: int = 5, sizes
             hold_ids = splits.where((F.col("seed") == seed) & (F.col("role") == "holdout")).select("pk_id")
             train = labelled.join(fit_ids, "pk_id", "left_semi")
             model = clf.random_forest(SEED).fit(train)
-            tr = model.transform(train).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-            te = model.transform(labelled.join(hold_ids, "pk_id", "left_semi")).agg(
-                F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-            return (seed, size, float(tr or 0.0), float(te or 0.0))
+            on_train, on_held_out = (model.transform(letters).agg(score).first()[0] for letters in (train, labelled.join(hold_ids, "pk_id", "left_semi")))
+            return (seed, size, on_train, on_held_out)
         return fit
 
     results = clf.fit_many([run(s, n) for n in points for s in range(repeats)], parallelism=4)
@@ -363,6 +364,17 @@ def learning_curve(spark: SparkSession, tables_dir: str, repeats: int = 5, sizes
         F.avg("test").alias("test_mean"), F.stddev_pop("test").alias("test_std"))
 
 
+def learning_curve(spark: SparkSession, tables_dir: str, repeats: int = 5, sizes: int = 9) -> DataFrame:
+    """Train and hold-out accuracy of the random forest as the training set grows."""
+    right = F.avg((F.col("prediction") == F.col("label")).cast("double"))
+    return _learning_curve(spark, tables_dir, F.coalesce(right, F.lit(0.0)), repeats, sizes)
+
+
+def learning_curve_r2(spark: SparkSession, tables_dir: str, repeats: int = 5, sizes: int = 9) -> DataFrame:
+    """The same forests as in ``learning_curve``, scored by R squared over class numbers; null where no letters can be scored."""
+    return _learning_curve(spark, tables_dir, ev.r_squared(F.col("label"), F.col("prediction")), repeats, sizes)
+
+
 # -- persistence ----------------------------------------------------------------
 
 

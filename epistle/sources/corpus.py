@@ -160,6 +160,26 @@ def find_rejects(manifest: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def unlabelled_letters(manifest: DataFrame, files: DataFrame) -> DataFrame:
+    """``pk_id, split, text, reason, listed`` of the winning files that are no corpus letter with a category.
+
+    ``reason`` is ``conflicting_manifest`` for a rejected id, in whichever folder the file
+    lies, ``blank_category`` for a corpus letter, else ``unlisted_file``.
+    """
+    accepted, rejected = _split_manifest(manifest)
+    listed = clean_manifest(manifest).groupBy("pk_id").agg(F.array_sort(F.collect_set("category")).alias("listed"))
+    reasons = accepted.where(F.col("category").isNull()).select("pk_id", "split", F.lit("blank_category").alias("blank"))
+    conflicts = rejected.select("pk_id", F.lit("conflicting_manifest").alias("conflict")).distinct()
+    labelled = accepted.where(F.col("category").isNotNull()).select("pk_id", "split")
+    return (
+        newest_texts(files).join(labelled, ["pk_id", "split"], "left_anti")
+        .join(conflicts, "pk_id", "left").join(reasons, ["pk_id", "split"], "left").join(listed, "pk_id", "left")
+        .select("pk_id", "split", normalize_text(F.col("text")).alias("text"),
+                F.coalesce("conflict", "blank", F.lit("unlisted_file")).alias("reason"),
+                F.coalesce("listed", F.array().cast("array<string>")).alias("listed"))
+    )
+
+
 def drop_long_documents(corpus: DataFrame, limit: int = 35000) -> DataFrame:
     """Keep letters with strictly fewer than ``limit`` code points."""
     return corpus.where(F.length("text") < limit)
