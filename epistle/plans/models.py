@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import PCA, Word2Vec
+from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,12 +17,12 @@ from epistle.operators import classifiers as clf
 from epistle.operators import evaluate as ev
 from epistle.operators import profile as pf
 from epistle.operators import vectors as vec
+from epistle.operators.low_rank import word_vectors
 from epistle.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes
 from epistle.plans import queries as q
 from epistle.plans.context import LetterJob
 
 SEED = 7
-WORD_VECTOR_TASK_CHARS = 32_000_000  # text that one task trains on in each pass
 
 
 # -- baselines ------------------------------------------------------------------
@@ -217,22 +217,10 @@ def scaled_count_network(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- embeddings -----------------------------------------------------------------
 
 
-def _word_vectors(job: LetterJob, size: int = 100, task_chars: int = WORD_VECTOR_TASK_CHARS) -> DataFrame:
-    """Word vectors of all trainable letters, trained in one task per ``task_chars`` characters of text.
-
-    Letters are dealt out by id and sorted.  The same letters give the same vectors while one
-    task is enough; with several, MLlib numbers equally frequent words and adds up the tasks'
-    vectors in the order in which they arrive, so that the values vary from run to run.
-    """
-    letters = job.trainable_normalized.select("pk_id", "text_normalized")
-    chars = letters.agg(F.sum(F.length("text_normalized"))).first()[0] or 0
-    tasks = -(-chars // task_chars) or 1
-    sentences = letters.repartition(tasks, "pk_id").sortWithinPartitions("pk_id").select(
-        F.filter(F.split("text_normalized", r"\s+"), lambda w: w != "").alias("words"))
-    w2v = Word2Vec(vectorSize=size, windowSize=5, minCount=5, seed=SEED, inputCol="words",
-                   maxSentenceLength=1 << 20, numPartitions=tasks)
-    model = w2v.fit(sentences)
-    return model.getVectors().select("word", vector_to_array("vector", "float32").alias("vector"))
+def _word_vectors(job: LetterJob, size: int = 100) -> DataFrame:
+    """Word vectors of all trainable letters, each being one sentence."""
+    words = F.filter(F.split("text_normalized", r"\s+"), lambda w: w != "")
+    return word_vectors(job.trainable_normalized.select(words.alias("words")), size)
 
 
 def word_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
