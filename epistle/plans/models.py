@@ -17,7 +17,8 @@ from epistle.operators import classifiers as clf
 from epistle.operators import evaluate as ev
 from epistle.operators import profile as pf
 from epistle.operators import vectors as vec
-from epistle.operators.low_rank import word_vectors
+from epistle.operators.letter_map import map_rows
+from epistle.operators.low_rank import reduce_rows, word_vectors
 from epistle.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes
 from epistle.plans import queries as q
 from epistle.plans.context import LetterJob
@@ -321,6 +322,15 @@ def project_2d(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.transform(data).select("pk_id", "split", "category", xy[0].alias("x"), xy[1].alias("y"))
 
 
+def project_2d_neighbourhood(spark: SparkSession, tables_dir: str, directions: int = 20) -> DataFrame:
+    """A point for every training letter, so that letters of like wording lie close together."""
+    job = LetterJob(spark, tables_dir)
+    letters = job.train(job.trainable).select("pk_id", "category")
+    weights = job.vectors("tfidf").where(F.col("split") == "train")
+    points = map_rows(reduce_rows(weights, "pk_id", "term", "weight", directions), "pk_id")
+    return letters.join(points, "pk_id").select("pk_id", "category", "x", "y")
+
+
 def _learning_curve(spark: SparkSession, tables_dir: str, score: Column, repeats: int, sizes: int) -> DataFrame:
     """``score`` of a random forest on its own letters and on held-out ones as the training set grows.
 
