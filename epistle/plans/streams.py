@@ -11,7 +11,7 @@ from epistle.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes
 from epistle.plans.context import LetterJob
 from epistle.sources import corpus as cp
 from epistle.sources import tables
-from epistle.sources.store import Store, path_exists
+from epistle.sources.store import Store, is_folder, path_exists
 from epistle.streaming import letters as st
 from epistle.streaming.quarantine import quarantine_stream
 
@@ -26,6 +26,10 @@ def _job(spark: SparkSession, tables_dir: str, folder: str | None, glob: str, st
 
 
 def _stream(job: LetterJob, folder: str | None = None, glob: str = FILES_GLOB) -> DataFrame:
+    """The files of ``folder``, or those of the table of letter files, which is one file or a folder of them."""
+    table = tables.table_path(job.tables_dir, "letter_files")
+    if not folder and glob == FILES_GLOB and is_folder(job.spark, table):
+        return st.file_stream(job.spark, table, "*")
     return st.file_stream(job.spark, folder or job.tables_dir, glob)
 
 

@@ -95,11 +95,11 @@ class UpsertTable:
             self.current().write.mode("overwrite").parquet(f"{self.path}/folded/epoch={later[-1]}")
 
 
-def file_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", bytes_per_batch: int = 256 << 20) -> DataFrame:
     """The letter-file listing of ``folder`` read as a stream of Parquet files."""
     return (
         spark.readStream.schema(FILES_SCHEMA).option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+        .option("maxBytesPerTrigger", bytes_per_batch).parquet(folder)
     )
 
 

@@ -124,6 +124,20 @@ def test_stream_matches_batch_under_restarts(spark, scratch):
     assert by_id[1].enumeration_count == 2 and by_id[1].enumeration_repeated
 
 
+def test_a_table_of_several_files_is_streamed_whole(spark, scratch):
+    manifest, files = _made_up_tables()
+    _write_tables(scratch, manifest, files)
+    several = os.path.join(scratch, "several")
+    os.makedirs(os.path.join(several, "letter_files.parquet"))
+    manifest.to_parquet(os.path.join(several, "letter_manifest.parquet"), index=False)
+    for i, start in enumerate((0, 4)):
+        _to_parquet(files.iloc[start:start + 4 + i], os.path.join(several, "letter_files.parquet", f"part-{i}.parquet"))
+    rows = lambda df: sorted(map(str, df.collect()))
+    for job in (streams.incremental_letter_ingest, streams.streaming_feature_extraction, streams.streaming_quarantine):
+        found = rows(job(spark, several))
+        assert found and found == rows(job(spark, scratch))
+
+
 def test_folding_keeps_the_newest_rows_and_later_batches(spark, scratch):
     table = UpsertTable(spark, os.path.join(scratch, "upserts"))
     rows = lambda *r: spark.createDataFrame(list(r), "pk_id bigint, modified int, path string")
