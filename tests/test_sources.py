@@ -40,6 +40,12 @@ def test_text_files_and_manifest_csv(spark, scratch):
     assert reasons == [("missing_file", 3), ("unlisted_file", 9)]
 
 
+def test_no_break_spaces_around_values_are_trimmed(spark):
+    rows = [(1, "RL\u00a0", None, "\u00a0PDF ", "train"), (1, " rl", "\u00a0", "pdf", "train"), (2, "\u00a0", "o 1", "a\u00a0b", "test")]
+    found = cp.clean_manifest(spark.createDataFrame(rows, tables.MANIFEST_SCHEMA.simpleString()[7:-1]))
+    assert sorted(map(tuple, found.collect())) == [(1, "train", "RL", None, "pdf"), (2, "test", None, "o 1", "a\u00a0b")]
+
+
 def test_files_that_spark_hides_are_read(spark, scratch):
     # Made-up files: hidden, empty, malformed and in a folder of their own.
     files = {"train_set/.DS_Store": b"x", "train_set/_old.txt": b"", "notes.tmp": b"\xff\r\n", "test_set/deep/er/1.txt": "é".encode(), "train_set/a b%20c.gz": b"plain"}
