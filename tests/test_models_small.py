@@ -115,3 +115,22 @@ def test_a_fold_without_the_last_class_still_knows_it(spark):
     rows = spark.createDataFrame([(i, "ab"[i % 2], Vectors.dense([i % 2])) for i in range(8)], ["pk_id", "category", "features"])
     model = classifiers.random_forest(trees=2).fit(classifiers.with_labels(rows, ["a", "b", "c"]))
     assert model.numClasses == 3
+
+
+def test_tasks_count_a_bounded_number_of_letters(spark):
+    # Made-up letters.
+    docs = spark.createDataFrame([(1, "train", "a b a"), (2, "test", "b c")], "pk_id bigint, split string, text_normalized string")
+    counts = vec.letter_term_counts(docs, vec.COUNT, letters=500 * vec.LETTERS_PER_TASK, keep=("split",))
+    assert "hashpartitioning(pk_id" in (plan := counts._jdf.queryExecution().executedPlan().toString()) and ", 500)" in plan
+    model = vec.fit_vectorizer(docs, vec.COUNT, counts=counts)
+    rows = [sorted(map(tuple, model.transform_counts(counts, fitted=known).collect())) for known in (False, True)]
+    assert rows[0] == rows[1] == [(1, "train", "a", 2.0), (1, "train", "b", 1.0), (2, "test", "b", 1.0), (2, "test", "c", 1.0)]
+
+
+def test_tokens_do_not_move_to_meet_their_stems(spark):
+    from epistle.operators import features as feat
+
+    corpus = spark.createDataFrame([(1, "Letters filed quickly"), (2, "")], "pk_id bigint, text string")
+    found = feat.normalize_letters(corpus)
+    assert "hashpartitioning(token" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [(1, "letter file quickli"), (2, "")]
