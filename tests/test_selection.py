@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epistle.operators import vectors as vec
-from epistle.operators.naive_bayes import cross_validate, fit_naive_bayes
+from epistle.operators.naive_bayes import argmax_class, cross_validate, fit_naive_bayes
 from epistle.plans import selection
 from epistle.plans.context import LetterJob
 
@@ -69,3 +69,19 @@ def test_training_vocabulary_does_not_see_test_letters(spark, data_dir):
     for on, docs in (("all", job.trainable_normalized), ("train", job.train(job.trainable_normalized))):
         alone = vec.fit_vectorizer(docs, vec.TFIDF)
         assert sorted(map(tuple, fitted[on].vocabulary.collect())) == sorted(map(tuple, alone.vocabulary.collect()))
+
+
+def test_the_class_choice_grows_in_step_with_the_classes(spark):
+    classes = [f"C{i:02}" for i in range(40)]
+    rows = spark.createDataFrame([(1, *[float(i % 7) for i in range(40)]), (2, *[0.0] * 40)], ["pk_id", *classes])
+    chosen = lambda ties: [r[0] for r in rows.orderBy("pk_id").select(argmax_class(classes, classes, ties, 9)).collect()]
+    assert chosen("first") == ["C06", "C00"] and chosen("last") == ["C34", "C39"]
+
+
+def test_vectors_with_their_class_are_not_joined_to_the_letters(spark, letters):
+    rows, vectors = letters
+    joined = fit_naive_bayes(vectors, rows, 12, 1.0)
+    at_hand = fit_naive_bayes(vectors.join(rows.select("pk_id", "category"), "pk_id").localCheckpoint(), rows, 12, 1.0)
+    assert "Join" in joined.term_weights._jdf.queryExecution().analyzed().toString()
+    assert "Join" not in at_hand.term_weights._jdf.queryExecution().analyzed().toString()
+    assert sorted(map(tuple, at_hand.term_weights.collect())) == sorted(map(tuple, joined.term_weights.collect()))
