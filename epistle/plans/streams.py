@@ -75,7 +75,7 @@ def _saved_scorer(job: LetterJob) -> tuple[str, str]:
     vectors = job.vectors("count")
     letters = job.trainable.select("pk_id", "split", "category")
     train = job.train(letters)
-    nb = fit_naive_bayes(vectors.join(train.select("pk_id"), "pk_id", "left_semi"), train,
+    nb = fit_naive_bayes(job.train(vectors), train,
                          model.vocab_size, 1.0, job.classes)
     model.save(vec_path)
     nb.save(nb_path)
