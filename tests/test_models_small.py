@@ -2,11 +2,14 @@
 
 import math
 
+import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from epistle.operators import evaluate as ev
 from epistle.operators import vectors as vec
+from epistle.operators.classifiers import rbf_gamma
 from epistle.operators.naive_bayes import fit_naive_bayes
 
 
@@ -134,3 +137,18 @@ def test_tokens_do_not_move_to_meet_their_stems(spark):
     found = feat.normalize_letters(corpus)
     assert "hashpartitioning(token" not in found._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, found.collect())) == [(1, "letter file quickli"), (2, "")]
+
+
+def test_word_vectors_do_not_move_to_meet_their_words(spark):
+    sequences = spark.createDataFrame([(1, [0, 0, 1, 3]), (2, [0, 2, 2, 5]), (3, [0, 0, 0, 0])], "pk_id bigint, sequence array<int>")
+    table = spark.createDataFrame([(i, [float(i), float(i * i)]) for i in range(6)], "word_id bigint, vector array<float>")
+    for at_once in (2, 100):
+        found = vec.mean_word_vectors(sequences, table, 2, at_once)
+        assert {r.pk_id: r["mean"] for r in found.collect()} == {1: [2.0, 5.0], 2: [3.0, 11.0]}
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_kernel_width_of_sparse_vectors(spark):
+    rows = [(Vectors.sparse(4, [1], [2.0]),), (Vectors.sparse(4, [0, 3], [1.0, 3.0]),)]
+    values = np.array([[0, 2, 0, 0], [1, 0, 0, 3]])
+    assert rbf_gamma(spark.createDataFrame(rows, ["features"]), 4) == pytest.approx(1 / (4 * values.var()))
