@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from epistle.operators import evaluate as ev
 from epistle.operators import vectors as vec
-from epistle.operators.classifiers import rbf_gamma
+from epistle.operators.classifiers import dealt_for_trees, fit_and_predict, random_forest, rbf_gamma
 from epistle.operators.naive_bayes import fit_naive_bayes
 
 
@@ -152,3 +152,18 @@ def test_kernel_width_of_sparse_vectors(spark):
     rows = [(Vectors.sparse(4, [1], [2.0]),), (Vectors.sparse(4, [0, 3], [1.0, 3.0]),)]
     values = np.array([[0, 2, 0, 0], [1, 0, 0, 3]])
     assert rbf_gamma(spark.createDataFrame(rows, ["features"]), 4) == pytest.approx(1 / (4 * values.var()))
+
+
+def test_trees_are_fitted_in_few_tasks_wherever_the_letters_lay(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, "XY"[i % 2], Vectors.dense([float(v) for v in rng.normal(i % 2, 2.0, 4)])) for i in range(60)]
+    letters = spark.createDataFrame(rows, ["pk_id", "category", "features"])
+    assert dealt_for_trees(letters.repartition(40)).rdd.getNumPartitions() == 1
+    assert dealt_for_trees(letters.where("pk_id < 0")).count() == 0
+
+    def predicted(parts: int) -> dict:
+        train = dealt_for_trees(letters.where("pk_id < 40").repartition(parts))
+        pred, _ = fit_and_predict(random_forest(trees=3), train, letters, ["X", "Y"])
+        return {r.pk_id: r.prediction for r in pred.collect()}
+
+    assert predicted(1) == predicted(7)
