@@ -80,3 +80,15 @@ def test_lengths_around_the_limit(spark):
 def test_truncate_keeps_code_points(spark):
     df = spark.createDataFrame([("\U0001F600abc",)], "text string")
     assert df.select(tx.truncate_text(F.col("text"), 2).alias("t")).first().t == "\U0001F600a"
+
+
+def test_texts_are_tokenized_once_for_the_vocabulary(spark, capsys):
+    letters = spark.createDataFrame([(1, "Dear Sirs"), (2, "")], "pk_id bigint, text string").repartition(2)
+    tokens = feat.filtered_ascii_tokens(letters)
+
+    def extractions(df):
+        df.explain()
+        return capsys.readouterr().out.count("regexp_extract_all")
+
+    assert extractions(feat.stem_vocabulary(tokens).select("token")) == extractions(tokens) > 0
+    assert {(r.pk_id, r.text_normalized) for r in feat.normalize_letters(letters).collect()} == {(1, "dear sir"), (2, "")}
